@@ -55,3 +55,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def cut_lineage(df):
     """Materialise ``df`` reliably (to the checkpoint folder) and cut its lineage."""
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``moodtick`` importable on executors (pandas functions run there).
+
+    Zips the installed package next to a fresh driver-side folder and adds it
+    with ``addPyFile``, which copies it to every executor. Not needed when the
+    package is installed on the cluster's Python.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="moodtick-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "moodtick"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="moodtick")
+    spark.sparkContext.addPyFile(archive)
