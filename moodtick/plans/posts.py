@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.dates import utc_midnight
-from moodtick.functions.measures import standin_sentiment
+from moodtick.functions.measures import standin_sentiment, url_count
 from moodtick.operators.daily import daily_measures
 from moodtick.operators.routing import route_posts as route
 from moodtick.sources.posts import flatten_posts as flatten
@@ -46,12 +46,16 @@ def route_posts(spark: SparkSession, root: str) -> DataFrame:
 def routed_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily measures with posts assigned by keyword routing instead of landing feed.
 
-    Each id is reduced to its first delivery (earliest ``landed_at``, then feed),
-    which is flattened and counted once per company its id routes to. The
-    reduction is a grouped ``min_by`` (partial aggregation absorbs repeated ids).
+    Each id is reduced to its first delivery (earliest ``landed_at``, then feed;
+    remaining ties go to the smallest creation text, language, text, friend,
+    follower and link counts, NULL first, so the choice is deterministic), which
+    is flattened and counted once per company its id routes to. The reduction is
+    a grouped ``min_by`` (partial aggregation absorbs repeated ids).
     """
     posts = load(spark, root, "posts")
-    order = F.struct("landed_at", "feed")
+    order = F.struct("landed_at", "feed", "created_at", "lang", "text",
+                     F.col("user.friends_count"), F.col("user.followers_count"),
+                     url_count(F.col("entities.urls"), -1))
     payload = F.struct(*[F.col(c) for c in posts.columns])
     first = (posts.groupBy("id").agg(F.min_by(payload, order).alias("p"))
              .select("p.*"))

@@ -292,7 +292,12 @@ ROUTE_POSTS_SQL = "WITH " + _ROUTES + "\nSELECT id, company_id FROM routes"
 ROUTED_DAILY_SENTIMENT_SQL = ("WITH " + _ROUTES + """,
 first_delivery AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at, feed) AS rn FROM posts)
+    SELECT *, row_number() OVER (
+      PARTITION BY id
+      ORDER BY landed_at, feed, created_at NULLS FIRST, lang NULLS FIRST, text NULLS FIRST,
+               "user".friends_count NULLS FIRST, "user".followers_count NULLS FIRST,
+               coalesce(len(entities.urls), -1)) AS rn
+    FROM posts)
   WHERE rn = 1
 ),
 """ + _FLAT.format(missing=0).replace("FROM posts", "FROM first_delivery") + """,

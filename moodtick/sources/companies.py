@@ -20,8 +20,9 @@ def load_companies(companies: DataFrame) -> DataFrame:
 
 def keyword_pairs(companies: DataFrame) -> DataFrame:
     """One row per (keyword, company_id) of the normalised dimension."""
-    return (load_companies(companies)
-            .select("company_id", F.explode("keywords").alias("keyword"))
+    return (companies
+            .select("company_id", F.explode(normalise_keywords(F.col("keywords")))
+                    .alias("keyword"))
             .distinct())
 
 

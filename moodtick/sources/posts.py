@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodtick.functions.dates import post_instant, utc_day
 from moodtick.functions.measures import reach_weight, url_count
 from moodtick.schema import POST_FIELDS, POST_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = POST_SCHEMA.add(_CORRUPT, "string")
+_PARSE_SCHEMA = T.StructType(POST_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
 
 
 def feed_of(file_name: Column) -> Column:
