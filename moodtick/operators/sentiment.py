@@ -60,6 +60,15 @@ def fit_sentiment_model(labelled: DataFrame, n: int = GRAM) -> DataFrame:
     return counts.unionByName(priors)
 
 
+def text_key(text: Column) -> Column:
+    """A 128-bit fingerprint of a text (NULL as the empty string): two independent
+    hashes and the length. Equal texts share it; distinct texts colliding is
+    negligible (about 1e-9 for 1e10 distinct texts)."""
+    t = F.coalesce(text, F.lit(""))
+    return F.struct(F.xxhash64(t).alias("h1"), F.hash(t).alias("h2"),
+                    F.length(t).alias("n"))
+
+
 def _millionths(x: Column) -> Column:
     return F.round(x * _SCALE).cast("bigint")
 
@@ -100,19 +109,26 @@ class SentimentModel:
         self.unseen = round(-math.log(v) * _SCALE)
 
     def text_categories(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
-        """Best category per distinct text (NULL text scored as the empty string)."""
+        """Best category per distinct text, keyed by ``text_key`` (NULL text is scored
+        as the empty string).
+
+        Grams carry the compact key instead of the text, so the exploded rows and
+        the shuffles stay small however long the texts are.
+        """
         cats = self.categories
-        distinct = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).distinct()
-        occ = distinct.select("text", F.explode_outer(grams(F.col("text"), self.n)).alias("gram"))
+        distinct = texts.select(text_key(F.col(text_col)).alias("key"),
+                                F.coalesce(F.col(text_col), F.lit("")).alias("text")
+                                ).dropDuplicates(["key"])
+        occ = distinct.select("key", F.explode_outer(grams(F.col("text"), self.n)).alias("gram"))
         occ = occ.withColumn("ctx", F.substring("gram", 1, self.n - 1))
         joined = (occ.join(bounded_broadcast(self.gram_lp), "gram", "left")
                   .join(bounded_broadcast(self.ctx_lp), "ctx", "left"))
         lp = {c: F.when(F.col("gram").isNull(), F.lit(0)).otherwise(
             F.coalesce(F.col(f"g_{c}"), F.col(f"u_{c}"), F.lit(self.unseen))) for c in cats}
-        sums = joined.groupBy("text").agg(*[F.sum(lp[c]).alias(f"s_{c}") for c in cats])
+        sums = joined.groupBy("key").agg(*[F.sum(lp[c]).alias(f"s_{c}") for c in cats])
         scored = F.array(*[F.struct((-(F.col(f"s_{c}") + F.lit(self.prior[c]))).alias("neg"),
                                     F.lit(c).alias("category")) for c in cats])
-        return sums.select("text", F.array_min(scored)["category"].alias("category"))
+        return sums.select("key", F.array_min(scored)["category"].alias("category"))
 
     def classify(self, df: DataFrame, text_col: str = "text",
                  out_col: str = "sentiment") -> DataFrame:
@@ -121,6 +137,6 @@ class SentimentModel:
         Equal texts get equal codes and no row's code depends on another row.
         """
         best = self.text_categories(df, text_col).select(
-            F.col("text").alias("_text"), sentiment_code(F.col("category")).alias(out_col))
-        keyed = df.withColumn("_text", F.coalesce(F.col(text_col), F.lit("")))
-        return keyed.join(best, "_text", "left").drop("_text")
+            F.col("key").alias("_key"), sentiment_code(F.col("category")).alias(out_col))
+        keyed = df.withColumn("_key", text_key(F.col(text_col)))
+        return keyed.join(best, "_key", "left").drop("_key")

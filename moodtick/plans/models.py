@@ -13,7 +13,7 @@ from moodtick.operators.split import is_train
 from moodtick.plans.features import serving_features, training_set
 from moodtick.schema import METHODS
 from moodtick.session import run_folder
-from moodtick.sources.store import read_keyed, replace_partitions, upsert
+from moodtick.sources.store import read_keyed, read_partitioned, replace_partitions, upsert
 
 
 def feature_table(spark: SparkSession, root: str, base: str) -> DataFrame:
@@ -134,7 +134,9 @@ def predict_days(spark: SparkSession, root: str, first_day: str, last_day: str,
     if base is None:
         base = run_folder(spark, "training")
         train_direction_models(spark, root, base)
-    models = spark.read.parquet(f"{base}/models")
+    models = read_partitioned(spark, f"{base}/models", d.MODEL_SCHEMA)
+    if models is None:
+        models = spark.createDataFrame([], d.MODEL_SCHEMA)
     preds = predict_with_saved(serving_features(spark, root, first_day, last_day), models)
     first, last = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
     upsert(spark, f"{base}/predictions", preds, ["company_id", "day"])

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from moodtick.functions.measures import standin_sentiment
 from moodtick.operators.daily import daily_measures
-from moodtick.operators.sentiment import SentimentModel, fit_sentiment_model
+from moodtick.operators.sentiment import (SentimentModel, clean_category, fit_sentiment_model,
+                                          text_key)
+from moodtick.operators.split import hash_bucket
 from moodtick.session import run_folder
 from moodtick.sources.posts import flatten_posts
-from moodtick.sources.store import read_partitioned, replace_partitions
+from moodtick.sources.store import replace_partitions
 from moodtick.tables import load
 
 SCORED_COLUMNS = ["company_id", "id", "ts", "day", "followers", "friends", "sentiment", "n_urls"]
@@ -37,7 +39,7 @@ def scored_with_model(spark: SparkSession, root: str, keep_weight: bool = False)
 def score_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Classify English archived posts and write the scored-post table by day."""
     path = out or f"{run_folder(spark, 'scored')}/scored_posts"
-    replace_partitions(scored_with_model(spark, root), path)
+    replace_partitions(scored_with_model(spark, root), path, spread=["id"])
     return spark.read.parquet(path).select(*SCORED_COLUMNS)
 
 
@@ -47,7 +49,8 @@ def model_daily_sentiment(spark: SparkSession, root: str, out: str | None = None
     Writes the scored posts (with weight) and the daily table, both by day.
     """
     base = out or run_folder(spark, "model_daily")
-    replace_partitions(scored_with_model(spark, root, keep_weight=True), f"{base}/scored_posts")
+    replace_partitions(scored_with_model(spark, root, keep_weight=True), f"{base}/scored_posts",
+                       spread=["id"])
     scored = spark.read.parquet(f"{base}/scored_posts")
     replace_partitions(daily_measures(scored, with_urls=True), f"{base}/daily_sentiment")
     return spark.read.parquet(f"{base}/daily_sentiment").select(
@@ -66,7 +69,7 @@ def aggregate_days(scored: DataFrame, base: str) -> DataFrame:
     Both tables are partitioned by day and only the given days are overwritten,
     so reruns leave one set of rows per day and other days are never touched.
     """
-    replace_partitions(scored, f"{base}/scored_posts")
+    replace_partitions(scored, f"{base}/scored_posts", spread=["id"])
     days = scored.select("day").distinct()
     stored = spark_read(scored, f"{base}/scored_posts").join(days, "day", "left_semi")
     replace_partitions(daily_measures(stored), f"{base}/daily_sentiment")
@@ -153,3 +156,38 @@ def sql_daily_sentiment(spark: SparkSession, root: str, first_day: str = "2026-0
     return spark.sql(DAILY_SENTIMENT_SQL, args={
         "first_day": dt.date.fromisoformat(first_day),
         "last_day": dt.date.fromisoformat(last_day)})
+
+
+def sentiment_holdout_quality(spark: SparkSession, root: str, percent: int = 80,
+                              seed: int = 7) -> DataFrame:
+    """Held-out quality of the n-gram classifier, per category.
+
+    The labelled rows with a clean category and a text are split by a hash of
+    ``sample_id`` (``percent``% train); the model trained on the train part
+    classifies the rest. One row per category: rows labelled with it, rows
+    predicted as it, rows right, precision and recall.
+    """
+    labelled = (load(spark, root, "labelled_text")
+                .withColumn("label", clean_category(F.col("category")))
+                .where(F.col("label").isNotNull() & F.col("text").isNotNull())
+                .withColumn("_train", hash_bucket(F.col("sample_id"), seed=seed) < percent))
+    base = run_folder(spark, "sentiment_holdout")
+    fit_sentiment_model(labelled.where("_train").drop("label")) \
+        .write.mode("overwrite").parquet(f"{base}/model")
+    model = SentimentModel(spark.read.parquet(f"{base}/model"))
+    test = labelled.where(~F.col("_train"))
+    predicted = model.text_categories(test).withColumnRenamed("category", "predicted")
+    scored = test.withColumn("key", text_key(F.col("text"))).join(predicted, "key")
+    cats = model.categories
+    per = scored.select(F.explode(F.array(*[F.lit(c) for c in cats])).alias("category"),
+                        "label", "predicted")
+    return (per.groupBy("category").agg(
+        F.count(F.when(F.col("label") == F.col("category"), 1)).alias("n_actual"),
+        F.count(F.when(F.col("predicted") == F.col("category"), 1)).alias("n_predicted"),
+        F.count(F.when((F.col("label") == F.col("category"))
+                       & (F.col("predicted") == F.col("category")), 1)).alias("n_correct"))
+        .select("category", "n_actual", "n_predicted", "n_correct",
+                F.try_divide(F.col("n_correct"), F.col("n_predicted")).cast("double")
+                .alias("precision"),
+                F.try_divide(F.col("n_correct"), F.col("n_actual")).cast("double")
+                .alias("recall")))

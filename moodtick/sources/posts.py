@@ -43,18 +43,18 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return staged.select(*others, "corrupt", *post_cols)
 
 
-def parse_post_lines(post_lines: DataFrame) -> DataFrame:
+def parse_post_lines(post_lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """Landed JSON lines as posts, with corrupt lines quarantined in place.
 
     Files still being written (``*.tmp``) are skipped. One row per line read;
-    repeated lines stay repeated.
+    repeated lines stay repeated. ``keep_value`` keeps the raw line as ``value``.
     """
     ready = post_lines.where(~F.col("file_name").endswith(".tmp"))
     with_feed = ready.select("file_name", "line_no", "landed_at",
                              feed_of(F.col("file_name")).alias("feed"), "value")
     parsed = parse_lines(with_feed)
     return parsed.select("file_name", "line_no", "landed_at", "feed", "corrupt",
-                         *POST_FIELDS)
+                         *POST_FIELDS, *(["value"] if keep_value else []))
 
 
 def read_posts(spark, path: str) -> DataFrame:

@@ -14,10 +14,8 @@ _VOLUME = r"^[0-9]+$"
 
 
 def _field(parts, i):
-    raw = strip_space(F.get(parts, i))
-    return F.when(raw.rlike('^".*"$') & (F.length(raw) >= 2),
-                  F.substring(raw, 2, 1 << 20).substr(F.lit(1), F.length(raw) - 2)
-                  ).otherwise(raw)
+    """Field ``i``: white space stripped, then one pair of surrounding quotes."""
+    return F.regexp_replace(strip_space(F.get(parts, i)), r'^"(.*)"$', "$1")
 
 
 def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:

@@ -62,9 +62,17 @@ def upsert(spark: SparkSession, root: str, new_rows: DataFrame, keys: list[str],
     return write_keyed(spark, root, merged)
 
 
-def replace_partitions(df: DataFrame, root: str, partition_col: str = "day") -> None:
-    """Overwrite only the ``partition_col`` values present in ``df``; others stay."""
-    (df.repartition(partition_col)
+def replace_partitions(df: DataFrame, root: str, partition_col: str = "day",
+                       spread: list[str] | None = None) -> None:
+    """Overwrite only the ``partition_col`` values present in ``df``; others stay.
+
+    Rows are range-partitioned on ``partition_col`` and the ``spread`` columns, so
+    a large partition value is split over several tasks while each task writes
+    files for only a few values (no task holds a whole day, and the file count
+    stays near the task count).
+    """
+    cols = [partition_col] + list(spread or [])
+    (df.repartitionByRange(*cols)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
@@ -78,3 +86,7 @@ def read_partitioned(spark: SparkSession, root: str, schema=None) -> DataFrame |
         return reader.parquet(root)
     except AnalysisException:
         return None
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.operators.routing import route_posts
+from moodtick.functions.text import tokens
+from moodtick.operators.broadcast import bounded_broadcast
+from moodtick.sources.companies import keyword_pairs
 from moodtick.sources.posts import parse_post_lines
 from moodtick.streaming.source import batch_path, landing_stream, run_to_end
 
@@ -19,14 +21,12 @@ def routed_lines(lines: DataFrame, companies: DataFrame) -> DataFrame:
     Lines of files still being written and corrupt lines are left out; identical
     lines at different file positions are kept each time.
     """
-    parsed = parse_post_lines(lines).where(~F.col("corrupt"))
-    keyed = parsed.select("file_name", "line_no", "id", "text")
-    routes = route_posts(keyed.select(F.struct("file_name", "line_no").alias("key"), "text"),
-                         companies, id_col="key")
-    return (routes.select(F.col("id.file_name").alias("file_name"),
-                          F.col("id.line_no").alias("line_no"), "company_id")
-            .join(lines.select("file_name", "line_no", "value"), ["file_name", "line_no"])
-            .join(keyed.select("file_name", "line_no", "id"), ["file_name", "line_no"])
+    parsed = parse_post_lines(lines, keep_value=True).where(~F.col("corrupt"))
+    words = parsed.select("file_name", "line_no", "id", "value",
+                          F.explode(F.array_distinct(tokens(F.col("text")))).alias("keyword"))
+    pairs = bounded_broadcast(keyword_pairs(companies))
+    return (words.join(pairs, "keyword")
+            .dropDuplicates(["company_id", "file_name", "line_no"])
             .select("company_id", "file_name", "line_no", "id", "value"))
 
 
