@@ -104,8 +104,9 @@ class SentimentModel:
                        F.log(F.coalesce(F.col(c), F.lit(0)) + 1.0)
                        - F.log(F.coalesce(F.col(f"ctx_{c}"), F.lit(0)) + v)).alias(f"g_{c}")
                        for c in cats]))
-        self.gram_lp = gram_lp
-        self.ctx_lp = ctx_lp
+        # Both tables are vocabulary-sized: cached once, size-checked, then broadcast.
+        self.gram_lp = gram_lp.cache()
+        self.ctx_lp = ctx_lp.cache()
         self.unseen = round(-math.log(v) * _SCALE)
 
     def text_categories(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -118,7 +119,7 @@ class SentimentModel:
         cats = self.categories
         distinct = texts.select(text_key(F.col(text_col)).alias("key"),
                                 F.coalesce(F.col(text_col), F.lit("")).alias("text")
-                                ).dropDuplicates(["key"])
+                                ).distinct()
         occ = distinct.select("key", F.explode_outer(grams(F.col("text"), self.n)).alias("gram"))
         occ = occ.withColumn("ctx", F.substring("gram", 1, self.n - 1))
         joined = (occ.join(bounded_broadcast(self.gram_lp), "gram", "left")

@@ -12,7 +12,6 @@ from moodtick.operators import calendar, history
 from moodtick.operators.split import SEED, is_train
 from moodtick.plans.posts import daily_sentiment_by_feed
 from moodtick.plans.quotes import current_quotes
-
 from moodtick.tables import load
 
 

@@ -53,12 +53,17 @@ def routed_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     a grouped ``min_by`` (partial aggregation absorbs repeated ids).
     """
     posts = load(spark, root, "posts")
+    slim = posts.select(
+        "id", "landed_at", "feed", "created_at", "lang", "text",
+        F.struct(F.col("user.friends_count").alias("friends_count"),
+                 F.col("user.followers_count").alias("followers_count")).alias("user"),
+        F.struct(F.col("entities.urls").alias("urls")).alias("entities"))
     order = F.struct("landed_at", "feed", "created_at", "lang", "text",
                      F.col("user.friends_count"), F.col("user.followers_count"),
                      url_count(F.col("entities.urls"), -1))
-    payload = F.struct(*[F.col(c) for c in posts.columns])
-    first = (posts.groupBy("id").agg(F.min_by(payload, order).alias("p"))
-             .select("p.*"))
+    payload = F.struct("landed_at", "feed", "created_at", "lang", "user", "entities")
+    first = (slim.groupBy("id").agg(F.min_by(payload, order).alias("p"))
+             .select("id", "p.*", F.lit(None).cast("string").alias("text")))
     flat = flatten(first).drop("company_id", "text")
     routes = route(posts.select("id", "text"), load(spark, root, "companies"))
     scored = (flat.join(routes, "id")

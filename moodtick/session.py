@@ -52,11 +52,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/moodtick/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` reliably (to the checkpoint folder) and cut its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make ``moodtick`` importable on executors (pandas functions run there).
 

@@ -68,7 +68,7 @@ def daily_batch(out: str, lateness_days: int):
     return handle
 
 
-def run_daily_sentiment(spark: SparkSession, landing: str, out: str, max_files: int = 1,
+def run_daily_sentiment(spark: SparkSession, landing: str, out: str, max_files: int = 4,
                         lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Consume what has landed and return the final per company-day measures of the
     posts kept under the lateness allowance (planted sentiment)."""

@@ -43,7 +43,7 @@ def intake_batch(companies: DataFrame, out: str):
 
 
 def run_intake(spark: SparkSession, landing: str, companies: DataFrame, out: str,
-               max_files: int = 1) -> DataFrame:
+               max_files: int = 4) -> DataFrame:
     """Consume what has landed (resuming from ``<out>/checkpoint``) and return the
     archive index: company, file, line, post id and the raw line."""
     run_to_end(landing_stream(spark, landing, max_files), intake_batch(companies, out),

@@ -20,7 +20,7 @@ def scoring_batch(model: SentimentModel, out: str):
 
 
 def run_scoring(spark: SparkSession, landing: str, model: SentimentModel, out: str,
-                max_files: int = 1) -> DataFrame:
+                max_files: int = 4) -> DataFrame:
     """Consume what has landed and return every scored post written so far."""
     run_to_end(landing_stream(spark, landing, max_files), scoring_batch(model, out),
                f"{out}/checkpoint")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 LANDING_SCHEMA = "file_name string, line_no int, landed_at timestamp, value string"
 
 
-def landing_stream(spark: SparkSession, landing: str, max_files: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing: str, max_files: int = 4) -> DataFrame:
     """Stream the landing folder, ``max_files`` landing-log files per micro-batch,
     oldest first, so batches arrive in landing order."""
     return (spark.readStream.schema(LANDING_SCHEMA)

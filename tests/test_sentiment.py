@@ -60,3 +60,14 @@ def test_equal_texts_equal_codes_and_null_text(spark, scratch):
     assert got[3] == got[4]
     alone = {r.k: r.sentiment for r in model.classify(texts.where("k = 1")).collect()}
     assert alone[1] == got[1]
+
+
+def test_holdout_quality_laws(spark, data_dir):
+    from moodtick.plans.sentiment import sentiment_holdout_quality
+    rows = sentiment_holdout_quality(spark, f"{data_dir}/sf0.01").collect()
+    assert sorted(r.category for r in rows) == ["neg", "neu", "pos"]
+    actual = sum(r.n_actual for r in rows)
+    assert actual == sum(r.n_predicted for r in rows) > 0
+    accuracy = sum(r.n_correct for r in rows) / actual
+    assert accuracy > max(r.n_actual for r in rows) / actual
+    assert all(r.n_correct <= min(r.n_actual, r.n_predicted) for r in rows)

@@ -60,7 +60,7 @@ def test_intake_restart_equals_batch(spark, scratch):
     os.makedirs(f"{scratch}/landing")
     for f in files[:2]:
         os.link(f, f"{scratch}/landing/{os.path.basename(f)}")
-    run_intake(spark, f"{scratch}/landing", _companies(spark), f"{scratch}/out")
+    run_intake(spark, f"{scratch}/landing", _companies(spark), f"{scratch}/out", max_files=1)
     for f in files[2:]:
         os.link(f, f"{scratch}/landing/{os.path.basename(f)}")
     got = run_intake(spark, f"{scratch}/landing", _companies(spark), f"{scratch}/out")
@@ -84,7 +84,7 @@ def test_lateness_rule_matches_brute_force(spark, scratch):
     lines = _lines(spark)
     files = _land(lines, f"{scratch}/landing", 3)
     assert len(files) >= 2
-    got = run_daily_sentiment(spark, f"{scratch}/landing", f"{scratch}/out")
+    got = run_daily_sentiment(spark, f"{scratch}/landing", f"{scratch}/out", max_files=1)
     posts = stream_posts(lines).collect()
     kept_ids = sorted(r.id for r in _brute_force_kept(posts))
     assert 77 not in kept_ids
