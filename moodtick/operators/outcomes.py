@@ -44,6 +44,20 @@ def latest_n(df: DataFrame, n: int, key: str = "company_id", order: str = "day")
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
+def newest_records(df: DataFrame, k: int, key: str = "company_id", order: str = "day",
+                   cols: list[str] | None = None) -> DataFrame:
+    """The ``k`` newest records per ``key`` as one array of structs, newest first.
+
+    The window group limit keeps at most ``k`` rows per key before they are
+    gathered, so each gathered value is bounded by ``k``.
+    """
+    cols = cols or [c for c in df.columns if c != key]
+    limited = latest_n(df, k, key, order)
+    packed = F.struct(*[F.col(c) for c in [order] + [c for c in cols if c != order]])
+    return (limited.groupBy(key)
+            .agg(F.sort_array(F.collect_list(packed), asc=False).alias("records")))
+
+
 def recent_report(predictions: DataFrame, quotes: DataFrame, n: int = 7) -> DataFrame:
     """The newest ``n`` predictions per company with the actual change where quoted.
 

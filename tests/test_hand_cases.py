@@ -236,3 +236,27 @@ def test_parse_post_lines_quarantine(spark):
     assert [got[i].corrupt for i in range(1, 7)] == [False, True, True, True, True, True]
     assert got[1].feed == "KAVRO" and got[1].id == 5 and got[1].text is None
     assert all(got[i].id is None and got[i].user is None for i in range(2, 7))
+
+
+def test_newest_records_are_bounded_and_ordered(spark):
+    df = spark.createDataFrame([("A", D(f"2016-07-{d:02d}"), float(d)) for d in range(1, 10)]
+                               + [("B", D("2016-07-01"), 1.0)],
+                               "company_id string, day date, change double")
+    got = {r.company_id: r.records for r in outcomes.newest_records(df, 3).collect()}
+    assert [x.day.day for x in got["A"]] == [9, 8, 7]
+    assert [x.change for x in got["B"]] == [1.0]
+
+
+def test_read_posts_round_trip(spark, scratch):
+    from moodtick.sources.posts import read_posts
+    # JSON lines made up for the test, one of them broken on purpose.
+    rows = spark.createDataFrame(
+        [('{"id": 1, "lang": "en", "text": "kavro", "user": {"followers_count": 5}}',),
+         ('{"id": 2, "lang": "es", "entities": {"urls": [{"expanded_url": "u"}]}}',),
+         ('{"id": 3, "user": "not a struct"}',), ("not json",)], "value string")
+    rows.coalesce(1).write.text(f"{scratch}/raw")
+    got = {r.id: r for r in read_posts(spark, f"{scratch}/raw").collect() if r.id is not None}
+    assert sorted(got) == [1, 2]
+    assert got[1].user.followers_count == 5 and got[2].entities.urls[0].expanded_url == "u"
+    flags = sorted(r.corrupt for r in read_posts(spark, f"{scratch}/raw").collect())
+    assert flags == [False, False, True, True]
