@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from moodtick.functions.measures import standin_sentiment
 from moodtick.operators.daily import daily_measures
+from moodtick.schema import MEASURES
 from moodtick.sources.posts import flatten_posts, parse_post_lines
 from moodtick.streaming.source import batch_path, landing_stream, run_to_end
 
@@ -59,8 +60,8 @@ def daily_batch(out: str, lateness_days: int):
         posts = stream_posts(batch).persist()
         before = _max_before(spark, f"{out}/state", batch_id)
         kept = keep_on_time(posts, before, lateness_days)
-        (kept.withColumn("sentiment", standin_sentiment(F.col("id")))
-         .drop("text").write.mode("overwrite").parquet(batch_path(f"{out}/kept", batch_id)))
+        partial = daily_measures(kept.withColumn("sentiment", standin_sentiment(F.col("id"))))
+        partial.write.mode("overwrite").parquet(batch_path(f"{out}/partials", batch_id))
         (posts.agg(F.unix_micros(F.max("ts")).alias("max_us"))
          .withColumn("max_us", F.greatest("max_us", F.lit(before).cast("bigint")))
          .write.mode("overwrite").parquet(batch_path(f"{out}/state", batch_id)))
@@ -71,7 +72,19 @@ def daily_batch(out: str, lateness_days: int):
 def run_daily_sentiment(spark: SparkSession, landing: str, out: str, max_files: int = 4,
                         lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Consume what has landed and return the final per company-day measures of the
-    posts kept under the lateness allowance (planted sentiment)."""
+    posts kept under the lateness allowance (planted sentiment).
+
+    Each micro-batch stores only its partial measures per company and day; the
+    result adds the partials up, which equals aggregating all kept posts at once
+    because every measure is a count or a sum.
+    """
     run_to_end(landing_stream(spark, landing, max_files), daily_batch(out, lateness_days),
                f"{out}/checkpoint")
-    return daily_measures(spark.read.parquet(f"{out}/kept"))
+    return combine_partials(spark.read.parquet(f"{out}/partials"))
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """Add per-batch partial daily measures into the final measures."""
+    sums = [F.sum(m).cast(partials.schema[m].dataType).alias(m) for m in MEASURES]
+    return partials.groupBy("company_id", "day").agg(*sums).select(
+        "company_id", "day", *MEASURES)
