@@ -11,7 +11,7 @@ from moodtick.operators import outcomes as o
 from moodtick.plans.models import predict_days, train_direction_models
 from moodtick.plans.quotes import current_quotes
 from moodtick.plans.reports import build_reports
-from moodtick.plans.sentiment import _standin_scored, aggregate_days
+from moodtick.plans.sentiment import standin_scored_posts, aggregate_days
 from moodtick.session import run_folder
 from moodtick.sources.predictions import current_predictions
 from moodtick.sources.store import read_keyed, write_keyed
@@ -31,7 +31,7 @@ def run_day(spark: SparkSession, root: str, day: str = "2026-08-31",
     d = dt.date.fromisoformat(day)
     yesterday = d - dt.timedelta(days=1)
     posts = load(spark, root, "posts")
-    aggregate_days(_standin_scored(posts).where(F.col("day") == F.lit(yesterday)),
+    aggregate_days(standin_scored_posts(posts).where(F.col("day") == F.lit(yesterday)),
                    f"{base}/store")
     quotes = current_quotes(spark, root)
     if d.weekday() < 5:

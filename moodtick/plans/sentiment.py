@@ -58,7 +58,8 @@ def model_daily_sentiment(spark: SparkSession, root: str, out: str | None = None
         "positive_urls", "neutral_urls", "negative_urls", "urls")
 
 
-def _standin_scored(posts: DataFrame) -> DataFrame:
+def standin_scored_posts(posts: DataFrame) -> DataFrame:
+    """Flattened English posts with the planted sentiment, in scored-post layout."""
     return (flatten_posts(posts).withColumn("sentiment", standin_sentiment(F.col("id")))
             .select(*SCORED_COLUMNS, "weight"))
 
@@ -86,7 +87,7 @@ def aggregate_day(spark: SparkSession, root: str, day: str = "2026-08-27",
     replace the day in the scored-post and daily aggregate tables."""
     base = out or run_folder(spark, "daily")
     d = dt.date.fromisoformat(day)
-    scored = _standin_scored(load(spark, root, "posts")).where(F.col("day") == F.lit(d))
+    scored = standin_scored_posts(load(spark, root, "posts")).where(F.col("day") == F.lit(d))
     aggregate_days(scored, base)
     return (spark.read.parquet(f"{base}/daily_sentiment").where(F.col("day") == F.lit(d))
             .select("company_id", "day", "total", "positive", "neutral", "negative",
@@ -99,7 +100,7 @@ def backfill_sentiment(spark: SparkSession, root: str, cutoff: str = "2026-08-24
     tables. The raw archive is only read."""
     base = out or run_folder(spark, "backfill")
     c = dt.date.fromisoformat(cutoff)
-    scored = _standin_scored(load(spark, root, "posts")).where(F.col("day") < F.lit(c))
+    scored = standin_scored_posts(load(spark, root, "posts")).where(F.col("day") < F.lit(c))
     aggregate_days(scored, base)
     return spark.read.parquet(f"{base}/daily_sentiment").select(
         "company_id", "day", "total", "positive", "neutral", "negative",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodtick.functions.dates import quote_date
 from moodtick.functions.text import strip_space
+from moodtick.operators.broadcast import bounded_broadcast
 
 _PRICE = r"^[0-9]+(\.[0-9]+)?$"
 _CHANGE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -60,9 +61,9 @@ def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:
 
 def tracked_candidates(parsed: DataFrame, companies: DataFrame) -> DataFrame:
     """Valid parsed quotes of tracked companies (a semi join on the company dimension)."""
-    tracked = companies.select("company_id").distinct()
+    tracked = bounded_broadcast(companies.select("company_id").distinct())
     return (parsed.where(F.col("reason").isNull())
-            .join(F.broadcast(tracked), "company_id", "left_semi"))
+            .join(tracked, "company_id", "left_semi"))
 
 
 def latest_print(candidates: DataFrame) -> DataFrame:
@@ -84,8 +85,8 @@ def current_quotes(quote_lines: DataFrame, companies: DataFrame) -> DataFrame:
 
 def rejected_quote_lines(parsed: DataFrame, companies: DataFrame) -> DataFrame:
     """Lines that cannot enter the quote table: the parse reason, or ``untracked``."""
-    tracked = F.broadcast(companies.select("company_id").distinct()
-                          .withColumn("_tracked", F.lit(True)))
+    tracked = bounded_broadcast(companies.select("company_id").distinct()
+                                .withColumn("_tracked", F.lit(True)))
     joined = parsed.join(tracked, "company_id", "left")
     reason = F.coalesce(F.col("reason"),
                         F.when(F.col("_tracked").isNull(), F.lit("untracked")))
