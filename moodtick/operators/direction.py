@@ -79,7 +79,7 @@ def _score(x: np.ndarray, model: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     margin = x @ np.asarray(model["coefficients"], dtype=float)
     if method == "svm":
         return margin, (margin >= 0).astype(int)
-    score = 1.0 / (1.0 + np.exp(-margin))
+    score = 0.5 * (1.0 + np.tanh(margin / 2.0))
     return score, (score > 0.5).astype(int)
 
 

@@ -38,7 +38,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 100,
     ll = loglik(w)
     for _ in range(max_iter):
         m = z @ w
-        p = 1.0 / (1.0 + np.exp(-m))
+        p = 0.5 * (1.0 + np.tanh(m / 2.0))
         g = z.T @ (y - p)
         h = (z * (p * (1 - p))[:, None]).T @ z
         step = np.linalg.lstsq(h, g, rcond=None)[0]

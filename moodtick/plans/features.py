@@ -22,9 +22,13 @@ def trading_calendar(spark: SparkSession, root: str, start: str = "2026-03-02",
 
 
 def previous_session_change(spark: SparkSession, root: str) -> DataFrame:
-    """For each quoted trading session, the previous session's change."""
-    return history.previous_session_change(current_quotes(spark, root),
-                                           load(spark, root, "holidays"))
+    """For each quoted trading session, the previous session's change.
+
+    The quotes in force (one row per company and day) feed both sides of the
+    self-join, so they are checkpointed once instead of parsed twice.
+    """
+    quotes = current_quotes(spark, root).checkpoint()
+    return history.previous_session_change(quotes, load(spark, root, "holidays"))
 
 
 def asof_previous_change(spark: SparkSession, root: str, first_day: str = "2026-08-03",

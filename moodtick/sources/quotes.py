@@ -61,7 +61,7 @@ def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:
 
 def tracked_candidates(parsed: DataFrame, companies: DataFrame) -> DataFrame:
     """Valid parsed quotes of tracked companies (a semi join on the company dimension)."""
-    tracked = bounded_broadcast(companies.select("company_id").distinct())
+    tracked = bounded_broadcast(companies.select("company_id"))
     return (parsed.where(F.col("reason").isNull())
             .join(tracked, "company_id", "left_semi"))
 
@@ -85,11 +85,10 @@ def current_quotes(quote_lines: DataFrame, companies: DataFrame) -> DataFrame:
 
 def rejected_quote_lines(parsed: DataFrame, companies: DataFrame) -> DataFrame:
     """Lines that cannot enter the quote table: the parse reason, or ``untracked``."""
-    tracked = bounded_broadcast(companies.select("company_id").distinct()
-                                .withColumn("_tracked", F.lit(True)))
-    joined = parsed.join(tracked, "company_id", "left")
-    reason = F.coalesce(F.col("reason"),
-                        F.when(F.col("_tracked").isNull(), F.lit("untracked")))
-    return (joined.withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .select("fetch_id", "fetched_at", "source_file", "line", "reason"))
+    cols = ["fetch_id", "fetched_at", "source_file", "line", "reason"]
+    tracked = bounded_broadcast(companies.select("company_id"))
+    bad = parsed.where(F.col("reason").isNotNull()).select(*cols)
+    untracked = (parsed.where(F.col("reason").isNull())
+                 .join(tracked, "company_id", "left_anti")
+                 .withColumn("reason", F.lit("untracked")).select(*cols))
+    return bad.unionByName(untracked)
