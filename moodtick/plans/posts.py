@@ -32,8 +32,9 @@ def daily_sentiment_by_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sentiment_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """The daily measures as the original warehouse computed them: a missing link
-    list counts -1 and class weights are plain sums of per-row terms."""
+    """The daily measures under the legacy warehouse definition, so old aggregates
+    can be reproduced: a missing link list counts -1 and class weights are plain
+    sums of per-row terms."""
     return daily_measures(standin_scored(spark, root, missing_urls=-1), legacy=True)
 
 

@@ -234,12 +234,14 @@ SELECT day, isodow(day) <= 5 AS is_weekday,
 FROM days"""
 
 PARSE_QUOTE_LINES_SQL = ("WITH " + _PARSED_QUOTES + """
-SELECT fetch_id, fetched_at, line, reason, company_id, day, price, volume, change FROM parsed_out""")
+SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, line, reason, company_id, day, price,
+       volume, change
+FROM parsed_out""")
 
 CURRENT_QUOTES_SQL = "WITH " + _CURRENT_QUOTES + "\nSELECT * FROM current_quotes"
 
 REJECTED_QUOTE_LINES_SQL = ("WITH " + _PARSED_QUOTES + """
-SELECT fetch_id, fetched_at, source_file, line,
+SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at, source_file, line,
        coalesce(reason, CASE WHEN company_id NOT IN (SELECT company_id FROM companies)
                              THEN 'untracked' END) AS reason
 FROM parsed_out
