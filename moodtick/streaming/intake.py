@@ -30,9 +30,18 @@ def routed_lines(lines: DataFrame, companies: DataFrame) -> DataFrame:
             .select("company_id", "file_name", "line_no", "id", "value"))
 
 
+def corrupt_lines(lines: DataFrame) -> DataFrame:
+    """Lines of finished files that are not valid posts, with file name and line number."""
+    return (parse_post_lines(lines, keep_value=True).where(F.col("corrupt"))
+            .select("file_name", "line_no", "landed_at", "value"))
+
+
 def intake_batch(companies: DataFrame, out: str):
-    """The per-batch handler: archive text per company and an index of what was kept."""
+    """The per-batch handler: archive text per company, an index of what was kept,
+    and a quarantine of corrupt lines."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        corrupt_lines(batch).write.mode("overwrite").parquet(
+            batch_path(f"{out}/quarantine", batch_id))
         rows = routed_lines(batch, companies).persist()
         (rows.select("company_id", "value").repartition("company_id")
          .write.mode("overwrite").option("maxRecordsPerFile", ROLL_LINES)

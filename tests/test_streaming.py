@@ -99,3 +99,12 @@ def test_keep_on_time_uses_earlier_batches(spark):
     far_future = int(dt.datetime(2026, 9, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     assert keep_on_time(posts, far_future).count() == 0
     assert keep_on_time(posts, None).count() == len(_brute_force_kept(posts.collect()))
+
+
+def test_intake_quarantines_corrupt_lines(spark, scratch):
+    lines = _lines(spark)
+    _land(lines, f"{scratch}/landing", 2)
+    run_intake(spark, f"{scratch}/landing", _companies(spark), f"{scratch}/out")
+    quarantined = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert [(r.file_name, r.line_no, r.value) for r in quarantined] == [
+        ("feed=KAVRO/events.0.json", 11, "{broken")]
