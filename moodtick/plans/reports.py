@@ -80,9 +80,13 @@ def refresh_reports(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def export_report_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write per-company confusion and recent-report CSV files; return their lines."""
+    """Write per-company confusion and recent-report CSV files; return their lines.
+
+    The lines (a dozen per company) are checkpointed once, so writing the files
+    and returning the lines do not recompute the reports.
+    """
     path = out or f"{run_folder(spark, 'exports')}/files"
     lines = o.export_lines(load(spark, root, "companies"), confusion_matrix(spark, root),
-                           recent_report(spark, root))
+                           recent_report(spark, root)).checkpoint()
     o.write_export_files(lines, path)
     return lines
