@@ -95,3 +95,23 @@ def split_train_test(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
         "company_id", "day", is_train(F.col("company_id"), F.col("day"), seed).alias("is_train"))
 
 
+
+
+def sentiment_change_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, the Pearson correlation between the previous calendar day's net
+    reach-weighted sentiment (positive minus negative weight) and the session's
+    price change, over the training rows.
+
+    ``n`` counts the rows; ``correlation`` is NULL with fewer than two rows or when
+    either side does not vary.
+    """
+    rows = previous_session_change(spark, root).join(
+        trailing_three_days(spark, root), ["company_id", "day"])
+    net = F.col("d1_positive") - F.col("d1_negative")
+    stats = rows.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_samp(net, F.col("change")).alias("_cov"),
+        F.stddev_samp(net).alias("_sx"), F.stddev_samp(F.col("change")).alias("_sy"))
+    ok = (F.col("n") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
+    return stats.select("company_id", "n", F.when(
+        ok, F.col("_cov") / (F.col("_sx") * F.col("_sy"))).alias("correlation"))

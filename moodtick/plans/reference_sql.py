@@ -429,3 +429,15 @@ FROM flat GROUP BY company_id, day""")
 AGGREGATE_DAY_SQL = DAILY_SENTIMENT_BY_FEED_SQL + "\nWHERE day = DATE '2026-08-27'"
 
 BACKFILL_SENTIMENT_SQL = DAILY_SENTIMENT_BY_FEED_SQL + "\nWHERE day < DATE '2026-08-24'"
+
+SENTIMENT_CHANGE_CORRELATION_SQL = (_DAILY + ",\n" + _CURRENT_QUOTES + ",\n" + _NEXT_TRADING
+                                    + ",\n" + _TRAILING + """,
+joined AS (
+  SELECT p.company_id, t.d1_positive - t.d1_negative AS net, p.change
+  FROM previous_session p JOIN trail3 t ON t.company_id = p.company_id AND t.day = p.day
+)
+SELECT company_id, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(net) > 0 AND stddev_samp(change) > 0
+            THEN covar_samp(net, change) / (stddev_samp(net) * stddev_samp(change)) END
+         AS correlation
+FROM joined GROUP BY company_id""")

@@ -47,6 +47,8 @@ CASES = {
     "aggregate_day": (sentiment.aggregate_day, r.AGGREGATE_DAY_SQL),
     "backfill_sentiment": (sentiment.backfill_sentiment, r.BACKFILL_SENTIMENT_SQL),
     "late_posts_missed": (posts.late_posts_missed, r.LATE_POSTS_MISSED_SQL),
+    "sentiment_change_correlation": (features.sentiment_change_correlation,
+                                     r.SENTIMENT_CHANGE_CORRELATION_SQL),
 }
 
 
