@@ -53,17 +53,25 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/moodtick/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_SHIPPED: set[str] = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``moodtick`` importable on executors (pandas functions run there).
 
-    Zips the installed package next to a fresh driver-side folder and adds it
-    with ``addPyFile``, which copies it to every executor. Not needed when the
-    package is installed on the cluster's Python.
+    Zips the installed package into a fresh driver-side folder and adds it with
+    ``addPyFile``, which copies it to every executor; once per application. Not
+    needed when the package is installed on the cluster's Python.
     """
     import os
     import shutil
     import tempfile
 
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="moodtick-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "moodtick"), "zip",

@@ -19,7 +19,7 @@ def _planted(n=120, seed=3):
 def test_logistic_reaches_the_maximiser():
     x, y = _planted()
     w = solvers.fit_logistic(x, y)
-    p = 1 / (1 + np.exp(-(x @ w)))
+    p = 0.5 * (1 + np.tanh((x @ w) / 2))
     grad = x.T @ (y - p)
     assert np.max(np.abs(grad * np.abs(x).max(axis=0))) < 1e-4 * len(y) * 1000
 
