@@ -32,3 +32,17 @@ def test_quotes_and_daily_stay_in_the_jvm(spark, data_dir):
 def test_sql_function_has_no_python(spark, data_dir):
     plan = _plan(sql_daily_sentiment(spark, f"{data_dir}/sf0.001"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_scoring_broadcasts_model_tables_and_stays_in_the_jvm(spark, data_dir, scratch):
+    from moodtick.operators.sentiment import SentimentModel, fit_sentiment_model
+    from moodtick.sources.posts import flatten_posts
+    from moodtick.tables import load
+    root = f"{data_dir}/sf0.001"
+    fit_sentiment_model(load(spark, root, "labelled_text")).write.parquet(f"{scratch}/m")
+    model = SentimentModel(spark.read.parquet(f"{scratch}/m"))
+    scored = model.classify(flatten_posts(load(spark, root, "posts")))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
