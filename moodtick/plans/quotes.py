@@ -51,9 +51,10 @@ def load_quote_batch(spark: SparkSession, lines: DataFrame, companies: DataFrame
     wins across batches too, so loading in several batches, loading a batch
     twice, or loading an older print late all give the same table. Rejected and
     untracked lines of the batch are upserted into ``rejects`` by ``fetch_id``
-    with their reason.
+    with their reason. The batch's parsed lines feed both outputs, so they are
+    checkpointed once (a batch is one or a few landed files).
     """
-    parsed = q.parse_quote_lines(lines)
+    parsed = q.parse_quote_lines(lines).checkpoint()
     upsert(spark, rejects, q.rejected_quote_lines(parsed, companies), ["fetch_id"])
     batch = q.latest_print(q.tracked_candidates(parsed, companies))
     return upsert(spark, table, batch, ["company_id", "day"], order=["fetched_at", "fetch_id"])
