@@ -441,3 +441,98 @@ SELECT company_id, count(*) AS n,
             THEN covar_samp(net, change) / (stddev_samp(net) * stddev_samp(change)) END
          AS correlation
 FROM joined GROUP BY company_id""")
+
+
+def _json_int(path: str, cast: str) -> str:
+    return (f"(json_type(value, '{path}') IS NULL OR json_type(value, '{path}') = 'NULL' OR "
+            f"(json_type(value, '{path}') IN ('UBIGINT', 'BIGINT') AND "
+            f"TRY_CAST(json_extract_string(value, '{path}') AS {cast}) IS NOT NULL))")
+
+
+def _json_kind(path: str, kinds: str) -> str:
+    return (f"(json_type(value, '{path}') IS NULL OR "
+            f"json_type(value, '{path}') IN ('NULL', {kinds}))")
+
+
+def _json_objects(path: str) -> str:
+    return (f"({_json_kind(path, chr(39) + 'ARRAY' + chr(39))} AND coalesce(list_bool_and("
+            f"list_transform(json_extract(value, '{path}[*]'), "
+            f"lambda e: json_type(e) IN ('OBJECT', 'NULL'))), true))")
+
+
+# A landed line is a valid post when it is one JSON object (no byte-order mark)
+# whose declared fields have compatible types: integers in range for the integer
+# fields, booleans for the flags, objects for the nested records and arrays of
+# objects for the entity lists. Text fields accept any value.
+_VALID_LINES = """
+ready AS (SELECT * FROM post_lines WHERE NOT suffix(file_name, '.tmp')),
+checked AS (
+  SELECT *, coalesce(json_valid(value), false) AND NOT starts_with(value, chr(65279))
+            AND json_type(value) = 'OBJECT'
+            AND """ + " AND ".join(
+    [_json_int("$.id", "BIGINT")]
+    + [_json_int(p, "INTEGER") for p in ("$.retweet_count", "$.user.friends_count",
+                                         "$.user.followers_count", "$.user.statuses_count",
+                                         "$.user.utc_offset")]
+    + [_json_kind(p, "'BOOLEAN'") for p in ("$.favorited", "$.user.verified")]
+    + [_json_kind(p, "'OBJECT'") for p in ("$.retweeted_status", "$.retweeted_status.user",
+                                           "$.entities", "$.user")]
+    + [_json_objects(p) for p in ("$.entities.urls", "$.entities.user_mentions",
+                                  "$.entities.hashtags")]) + """ AS ok
+  FROM ready
+),
+valid_lines AS (
+  SELECT file_name, line_no, landed_at, value,
+         upper(regexp_extract(file_name, '(?:^|/)feed=([^/]*)/', 1)) AS feed,
+         TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id,
+         json_extract_string(value, '$.text') AS text
+  FROM checked WHERE ok
+)"""
+
+INTAKE_POST_STREAM_SQL = ("WITH " + _VALID_LINES + ",\n" + _KEYWORDS + r""",
+line_tokens AS (
+  SELECT DISTINCT file_name, line_no, id, value, tok
+  FROM (SELECT file_name, line_no, id, value,
+               unnest(regexp_split_to_array(lower(coalesce(text, '')), '[^\p{L}\p{Nd}_]+')) AS tok
+        FROM valid_lines)
+  WHERE tok <> ''
+)
+SELECT DISTINCT k.company_id, t.file_name, t.line_no, t.id, t.value
+FROM line_tokens t JOIN keyword_pairs k ON t.tok = k.keyword""")
+
+# Stream posts: valid, English, dated lines flattened from their JSON; a post is
+# dropped when its instant is more than 7 days before the newest instant among
+# posts that landed strictly earlier.
+STREAM_DAILY_SENTIMENT_SQL = ("WITH " + _VALID_LINES + """,
+stream_src AS (
+  SELECT feed, landed_at,
+         TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id,
+         json_extract_string(value, '$.created_at') AS created_at,
+         json_extract_string(value, '$.lang') AS lang,
+         TRY_CAST(json_extract_string(value, '$.user.friends_count') AS INTEGER) AS friends,
+         TRY_CAST(json_extract_string(value, '$.user.followers_count') AS INTEGER) AS followers,
+         CASE WHEN coalesce(json_type(value, '$.entities.urls'), 'NULL') = 'NULL' THEN 0
+              ELSE CAST(json_array_length(value, '$.entities.urls') AS INTEGER) END AS n_urls
+  FROM valid_lines
+),
+stream_dated AS (
+  SELECT *, CASE WHEN regexp_matches(created_at, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ')
+                 THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') END AS ts_tz
+  FROM stream_src
+),
+stream_posts AS (
+  SELECT feed AS company_id, id, timezone('UTC', ts_tz) AS ts,
+         CAST(timezone('UTC', ts_tz) AS DATE) AS day, n_urls, landed_at,
+         CASE WHEN CAST(friends AS DOUBLE) + 1 > 0
+              THEN log2(CAST(friends AS DOUBLE) + 1) + CAST(followers AS DOUBLE) END AS weight
+  FROM stream_dated WHERE lang = 'en' AND ts_tz IS NOT NULL
+),
+judged AS (
+  SELECT *, max(ts) OVER (ORDER BY landed_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+                          EXCLUDE GROUP) AS newest_before
+  FROM stream_posts
+),
+scored AS (
+  SELECT *, """ + _STANDIN + """ AS s FROM judged
+  WHERE newest_before IS NULL OR ts >= newest_before - INTERVAL 7 DAY
+)""" + _DAILY_SELECT.format(source="scored"))
