@@ -88,3 +88,16 @@ def combine_partials(partials: DataFrame) -> DataFrame:
     sums = [F.sum(m).cast(partials.schema[m].dataType).alias(m) for m in MEASURES]
     return partials.groupBy("company_id", "day").agg(*sums).select(
         "company_id", "day", *MEASURES)
+
+
+def settled_daily_sentiment(spark: SparkSession, out: str,
+                            lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """The final rows a consumer may publish now: company-days whose window end plus
+    the lateness allowance lies at or before the newest event time seen, so no
+    later post can still change them."""
+    newest = spark.read.parquet(f"{out}/state").agg(F.max("max_us").alias("m")).first()["m"]
+    final = combine_partials(spark.read.parquet(f"{out}/partials"))
+    if newest is None:
+        return final.limit(0)
+    window_end = F.unix_date(F.col("day")).cast("bigint") + 1 + lateness_days
+    return final.where(window_end * 86_400_000_000 <= F.lit(newest))

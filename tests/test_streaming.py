@@ -108,3 +108,15 @@ def test_intake_quarantines_corrupt_lines(spark, scratch):
     quarantined = spark.read.parquet(f"{scratch}/out/quarantine").collect()
     assert [(r.file_name, r.line_no, r.value) for r in quarantined] == [
         ("feed=KAVRO/events.0.json", 11, "{broken")]
+
+
+def test_settled_rows_are_final_and_old_enough(spark, scratch):
+    from moodtick.streaming.daily import settled_daily_sentiment
+    lines = _lines(spark)
+    _land(lines, f"{scratch}/landing", 2)
+    final = run_daily_sentiment(spark, f"{scratch}/landing", f"{scratch}/out")
+    settled = settled_daily_sentiment(spark, f"{scratch}/out")
+    newest = max(r.ts for r in stream_posts(lines).collect())
+    rows = settled.collect()
+    assert all(r.day + dt.timedelta(days=8) <= newest.date() for r in rows)
+    assert set(sorted_rows(rows)) <= set(sorted_rows(final.collect()))
