@@ -24,15 +24,23 @@ from moodtick.tables import load
 
 END_ID = 0
 SHARD_IDS = 2_000_000
-ROUNDS = 12
-RULES_PER_ROUND = 2_000
+ROUNDS = 6
+RULES_PER_ROUND = 2_500
 LEAST_COUNT = 16
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 SHARDS = ("part int, shard int, vocabulary int, doc_ids binary, doc_symbols binary, doc_tokens binary, "
           "rules binary, symbols binary, n_tokens long")
 # A space between two other white-space characters: the only place where cutting before a space
 # could change how a byte-level tokenizer splits the text.
 _INNER_SPACE = re.compile(r"\s \s")
+# Pieces that hold no line end; the library takes a following line end apart from them.
+_PLAIN = re.compile(r"\0?[^\s\0]+")
+# Marks a piece that begins its text; all others follow a space, which is not stored.
+_WHOLE = "\0"
+
+
+def _spelled(piece: str) -> str:
+    return piece[1:] if piece.startswith(_WHOLE) else " " + piece
 
 
 class WordEncoder:
@@ -48,6 +56,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.library = Tokenizer.from_file(path)
         self.size = self.library.get_vocab_size()
+        self.line_end = self.library.encode("\n", add_special_tokens=False).ids[0]
         self.reset()
 
     def reset(self) -> None:
@@ -56,12 +65,18 @@ class WordEncoder:
         self.starts = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
+        """Encode new words, all plain ones in one call with line ends between them."""
+        plain = [w for w in words if _PLAIN.fullmatch(w)]
+        other = [w for w in words if not _PLAIN.fullmatch(w)]
+        text = "\n".join(["", *[_spelled(w) for w in plain], ""])
+        ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        breaks = np.flatnonzero(ids == self.line_end)
+        rest = [x.ids for x in self.library.encode_batch_fast(list(map(_spelled, other)), add_special_tokens=False)]
+        lengths = np.append(np.diff(breaks) - 1, [len(x) for x in rest]).astype(np.int64)
+        ids = np.append(ids[ids != self.line_end], np.array([i for x in rest for i in x], np.uint32))
         known = len(self.index)
-        self.index.update((w, known + i) for i, w in enumerate(words))
-        found = [x.ids for x in self.library.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
-        self.ids = np.concatenate([self.ids, flat])
+        self.index.update((w, known + i) for i, w in enumerate(plain + other))
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,18 +86,20 @@ class WordEncoder:
         pieces, counts = [], []
         for text in texts:
             if not text:
-                words = []
-            elif _INNER_SPACE.search(text):
-                words = [text]
+                counts.append(0)
+            elif _WHOLE in text or _INNER_SPACE.search(text):
+                pieces.append(_WHOLE + text)
+                counts.append(1)
             else:
-                head, *rest = text.split(" ")
-                words = [head, *[" " + w for w in rest]]
-            pieces += words
-            counts.append(len(words))
-        new = list(dict.fromkeys(w for w in pieces if w not in self.index))
-        if new:
-            self._learn(new)
-        index = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+                words = text.split(" ")
+                words[0] = _WHOLE + words[0]
+                pieces += words
+                counts.append(len(words))
+        found = list(map(self.index.get, pieces))
+        if None in found:
+            self._learn(list(dict.fromkeys(w for w, i in zip(pieces, found, strict=True) if i is None)))
+            found = list(map(self.index.__getitem__, pieces))
+        index = np.array(found, np.int64)
         lengths = (self.starts[1:] - self.starts[:-1])[index]
         ids = gather(self.ids, self.starts[index], lengths)
         ends = np.append(0, np.cumsum(lengths))[np.cumsum(counts)]

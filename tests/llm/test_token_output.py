@@ -16,7 +16,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def made_up_texts():
     """Invented texts with white space of every kind, signs and several scripts."""
     rng = random.Random(4)
-    parts = ["the", "The", "it's", " ", "  ", "\n", "\n\n", "\t", " ", " ", "été", "漢字", "42", "!!", "'ll", "x_y", "🙂", "\x1c"]
+    parts = ["the", "The", "it's", " ", "  ", "\n", "\n\n", "\t", " ", " ", "été", "漢字", "42", "!!", "'ll", "x_y", "🙂", "\x1c", "\0"]
     texts = [None, "", " ", "  ", "   ", "a   b", " a", "a ", "\n a", "!", "word " * 9000]
     return texts + ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(600)] + [
         " ".join(rng.choices(parts[:2] + parts[10:], k=60)) for _ in range(200)]
