@@ -22,7 +22,7 @@ from moodtick.tables import load
 # Links need 100 * shared >= 75 * union; the bounds below are derived from this ratio.
 SIMILARITY = 75
 SHINGLE_WORDS = 5
-GROUP_KEYS = 6
+GROUP_KEYS = 10
 BLOCK_TOKENS = 2_000_000
 _SEEDS = mix(np.arange(101, 101 + GROUP_KEYS, dtype=np.uint64))
 
@@ -127,8 +127,9 @@ def _open_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, rows = batch.column(1).to_pylist(), []
         for s, key in zip(shingle_sets(batch.column(0)), wanted, strict=True):
             if len(s) and _signature(s) == key:
-                keys = [int(mix(s ^ seed).min().astype(np.int64)) for seed in _SEEDS]
-                rows.append((key, len(s), s.view(np.int64), keys))
+                # two minima at a time: one alone is often that of a passage which many texts share
+                lows = np.array([mix(s ^ seed).min() for seed in _SEEDS])
+                rows.append((key, len(s), s.view(np.int64), mix(lows ^ mix(np.roll(lows, 1))).view(np.int64)))
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(
                 zip(*rows, strict=True),
@@ -172,19 +173,18 @@ def _outer_links(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
     matrix = cells.select("token", F.col("group").alias("other")).distinct()
     spread = matrix.groupBy("token").agg(F.count("*").alias("spread")).where("spread > 1")
     cells = written(cells.join(spread, "token"), folder, "cells")
-    # a link leaves out at most n div 4 tokens, so it shows among the rarest ones after those
-    # that no other group holds
+    # Of the tokens that other groups hold, a link shares ceil(0.75 n) or more. So however they are
+    # ordered, leaving out all but n div 8 of that number keeps n div 8 + 1 shared ones, and the
+    # rarest first means few chance meetings. A partner can be a quarter smaller.
     shared = cells.groupBy("class_id", "n", "group").agg(
         F.array_sort(F.collect_list(F.struct("spread", "token"))).alias("rare"))
     rare = (shared.where(100 * F.size("rare") >= SIMILARITY * F.col("n"))
             .select("class_id", "n", "group", F.explode(F.expr(
-                "slice(rare, 1, cast(size(rare) - ceil(0.75 * n) + 1 as int)).token")).alias("token")))
-    queries = (rare.join(rare.selectExpr("token", "`group` other").distinct(), "token")
-               .where("other <> `group`").select("class_id", "n", "group", "other").distinct())
-    held = cells.selectExpr("token", "`group` other").distinct()
-    opened = (queries.join(cells.select("class_id", "token"), "class_id").join(held, ["token", "other"])
+                "slice(rare, 1, cast(size(rare) - ceil(0.75 * n) + 1 + n div 8 as int)).token")).alias("token")))
+    held = rare.selectExpr("token", "`group` other").distinct()
+    opened = (rare.join(held, "token").where("other <> `group`")
               .groupBy("class_id", "n", "group", "other").agg(F.count("*").alias("overlap"))
-              .where(100 * F.col("overlap") >= SIMILARITY * F.col("n")))
+              .where("overlap > ceil(0.75 * n) div 8"))
     opened = written(opened, folder, "opened")
     facing = opened.selectExpr("class_id b", "n m", "`group` other", "other `group`")
     pairs = (opened.join(facing, ["group", "other"]).where("class_id < b")

@@ -60,7 +60,9 @@ def test_one_of_each_component_stays(spark):
     kept = keep_one_per_component(docs, run_folder(spark, "test"))
     assert kept.columns == docs.columns
     parts = expected(rows)
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in parts})
+    kept = [(r.doc_id, r.text) for r in kept.collect()]
+    assert len(kept) == len(set(kept))
+    assert {doc_id for doc_id, _ in kept} == {c for _, _, c in parts}
 
 
 def test_empty_table_and_null_ids(spark):
