@@ -23,7 +23,7 @@ from moodtick.tables import load
 SIMILARITY = 75
 SHINGLE_WORDS = 5
 GROUP_KEYS = 10
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 6_000_000
 _SEEDS = mix(np.arange(101, 101 + GROUP_KEYS, dtype=np.uint64))
 
 
@@ -148,13 +148,21 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _group_links(sets: DataFrame) -> DataFrame:
-    """Links between each text and the smallest class that shares one of its grouping keys."""
+def _group_links(sets: DataFrame, folder: str) -> DataFrame:
+    """Links between each text and one class, the centre, that shares one of its grouping keys.
+
+    First all keys have the same order of centres, so that most texts meet one centre. Texts that
+    this leaves alone then meet another centre for each key.
+    """
     keys = sets.select("class_id", F.posexplode("keys").alias("slot", "key"))
-    centres = keys.groupBy("slot", "key").agg(F.min("class_id").alias("b"), F.max("class_id").alias("top"))
-    centres = centres.where("b <> top").drop("top")
-    pairs = keys.join(centres, ["slot", "key"]).selectExpr("class_id a", "b").where("a <> b")
-    return _verified(pairs.distinct(), sets)
+
+    def linked(order: Column, asked: DataFrame) -> DataFrame:
+        centres = keys.groupBy("slot", "key").agg(F.min_by("class_id", order).alias("b"), F.count("*").alias("size"))
+        pairs = asked.join(centres.where("size > 1"), ["slot", "key"]).selectExpr("class_id a", "b")
+        return _verified(pairs.where("a <> b").distinct(), sets)
+    first = written(linked(F.col("class_id"), keys), folder, "first-links")
+    met = first.select(F.col("a").alias("class_id")).union(first.select("b")).distinct()
+    return first.union(linked(F.xxhash64("slot", "class_id"), keys.join(met, "class_id", "left_anti")))
 
 
 def _outer_links(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
@@ -173,22 +181,21 @@ def _outer_links(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
     matrix = cells.select("token", F.col("group").alias("other")).distinct()
     spread = matrix.groupBy("token").agg(F.count("*").alias("spread")).where("spread > 1")
     cells = written(cells.join(spread, "token"), folder, "cells")
-    # Of the tokens that other groups hold, a link shares ceil(0.75 n) or more. So however they are
-    # ordered, leaving out all but n div 8 of that number keeps n div 8 + 1 shared ones, and the
-    # rarest first means few chance meetings. A partner can be a quarter smaller.
-    shared = cells.groupBy("class_id", "n", "group").agg(
-        F.array_sort(F.collect_list(F.struct("spread", "token"))).alias("rare"))
-    rare = (shared.where(100 * F.size("rare") >= SIMILARITY * F.col("n"))
-            .select("class_id", "n", "group", F.explode(F.expr(
-                "slice(rare, 1, cast(size(rare) - ceil(0.75 * n) + 1 + n div 8 as int)).token")).alias("token")))
-    held = rare.selectExpr("token", "`group` other").distinct()
-    opened = (rare.join(held, "token").where("other <> `group`")
-              .groupBy("class_id", "n", "group", "other").agg(F.count("*").alias("overlap"))
-              .where("overlap > ceil(0.75 * n) div 8"))
-    opened = written(opened, folder, "opened")
-    facing = opened.selectExpr("class_id b", "n m", "`group` other", "other `group`")
-    pairs = (opened.join(facing, ["group", "other"]).where("class_id < b")
-             .where(f"100 * least(n, m) >= {SIMILARITY} * greatest(n, m)").selectExpr("class_id a", "b"))
+    # A link shares 3/7 of both sizes' sum or more: at least 6/7 of the smaller set and 3/4 of the
+    # larger one. Of the tokens that other groups hold, leaving out all but one of that number
+    # keeps a shared one; with the rarest first, few texts meet by chance.
+    shared = written(cells.groupBy("class_id", "n", "group").agg(
+        F.array_sort(F.collect_list(F.struct("spread", "token"))).alias("rare")), folder, "shared")
+
+    def rarest(least: str) -> DataFrame:
+        return shared.where(f"size(rare) >= {least}").select("class_id", "n", "group", F.explode(F.expr(
+            f"slice(rare, 1, cast(size(rare) - {least} + 1 as int)).token")).alias("token"))
+    held = rarest("ceil(3 * n / 4)").groupBy("token", F.col("group").alias("other")).agg(F.max("n").alias("top"))
+    opened = (rarest("ceil(6 * n / 7)").join(held, "token").where("other <> `group` AND n <= top")
+              .select("class_id", "n", "other").distinct())
+    members = near.select(F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+    pairs = (opened.join(members, "other").where(f"n <= m AND 100 * n >= {SIMILARITY} * m")
+             .selectExpr("class_id a", "b"))
     return _verified(pairs, near)
 
 
@@ -225,7 +232,7 @@ def jaccard_components(docs: DataFrame, folder: str) -> DataFrame:
             .mapInArrow(_open_sets, "class_id long, n long, tokens array<long>, keys array<long>")
             .dropDuplicates(["class_id"]))
     sets = written(sets, folder, "sets")
-    links = written(_group_links(sets), folder, "group-links")
+    links = written(_group_links(sets, folder), folder, "group-links")
     groups = connected_components(links, folder, "groups")
     outer = written(_outer_links(sets, groups, folder), folder, "outer-links")
     if not outer.isEmpty():
