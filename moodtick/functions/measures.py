@@ -46,7 +46,11 @@ def margin_direction(margin: Column) -> Column:
 
 def number_text(x: Column) -> Column:
     """A double as its shortest round-tripping decimal text (``-0.9``, ``1.77``, ``0.0``)."""
-    return x.cast("string")
+    text = x.cast("string")
+    # large and small numbers come with an exponent; a decimal spells the same digits out
+    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", "")
+    spelled = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(text.contains("E"), spelled).otherwise(text)
 
 
 def direction_word(prediction: Column, up: str = "Sube", down: str = "Baja") -> Column:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtick.functions.dates import is_weekday
-from moodtick.operators.broadcast import bounded_broadcast
 
 
 def _closed_weekdays(holidays: DataFrame) -> DataFrame:
@@ -19,20 +18,20 @@ def with_next_trading_day(df: DataFrame, holidays: DataFrame, day_col: str = "da
                           out_col: str = "next_trading_day") -> DataFrame:
     """Add the first later day that is a weekday and not a listed holiday.
 
-    For every distinct day, the candidates ``day + 1 .. day + k`` are generated,
-    where ``k`` covers a weekend plus every listed holiday in a row; closed days
-    are removed by an anti join with the (broadcast, size-checked) holiday list
-    and the earliest candidate is kept. This needs no window and no ordering of
-    the whole table.
+    One calendar runs from the first day of ``df`` to the first open day after both its last
+    day and the last holiday, so a closure of any length has an open day behind it. The window
+    orders that calendar, a row for each of its days, not the rows of ``df``.
     """
-    closed = bounded_broadcast(_closed_weekdays(holidays))
-    k = 3 + closed.count()
-    days = df.select(F.col(day_col).alias("_d")).where("_d IS NOT NULL").distinct()
-    cands = days.select("_d", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_k"))
-    cands = cands.select("_d", F.date_add("_d", F.col("_k")).alias("day"))
-    open_ = cands.where(is_weekday(F.col("day"))).join(closed, "day", "left_anti")
-    nxt = open_.groupBy("_d").agg(F.min("day").alias(out_col))
-    return df.join(nxt.withColumnRenamed("_d", day_col), day_col, "left")
+    closed = _closed_weekdays(holidays).withColumn("_listed", F.lit(True))
+    span = df.agg(F.min(day_col).alias("_lo"), F.max(day_col).alias("_hi")).join(
+        closed.agg(F.max("day").alias("_last")), F.lit(True))
+    last = F.date_add(F.greatest("_hi", "_last"), 3)  # a weekend may follow
+    days = span.where("_lo IS NOT NULL").select(F.explode(F.sequence("_lo", last)).alias("day"))
+    open_day = F.when(is_weekday(F.col("day")) & F.col("_listed").isNull(), F.col("day"))
+    later = Window.orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    nxt = days.join(closed, "day", "left").select(
+        F.col("day").alias(day_col), F.min(open_day).over(later).alias(out_col))
+    return df.join(nxt, day_col, "left")
 
 
 def trading_calendar(spark: SparkSession, holidays: DataFrame, start: dt.date | str,
@@ -44,7 +43,7 @@ def trading_calendar(spark: SparkSession, holidays: DataFrame, start: dt.date |
     n = (end_d - start_d).days + 1
     days = spark.range(0, n).select(
         F.date_add(F.lit(start_d), F.col("id").cast("int")).alias("day"))
-    closed = bounded_broadcast(_closed_weekdays(holidays)).withColumn("_listed", F.lit(True))
+    closed = _closed_weekdays(holidays).withColumn("_listed", F.lit(True))
     flagged = (days.join(closed, "day", "left")
                .select("day", is_weekday(F.col("day")).alias("is_weekday"),
                        (is_weekday(F.col("day")) & F.col("_listed").isNull())
@@ -55,7 +54,7 @@ def trading_calendar(spark: SparkSession, holidays: DataFrame, start: dt.date |
 
 def trading_sessions(quotes: DataFrame, holidays: DataFrame) -> DataFrame:
     """Quotes dated on trading days; prints on weekends or listed holidays are ignored."""
-    closed = bounded_broadcast(_closed_weekdays(holidays))
+    closed = _closed_weekdays(holidays)
     return quotes.where(is_weekday(F.col("day"))).join(closed, "day", "left_anti")
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import tokens
-from moodtick.operators.broadcast import bounded_broadcast
 from moodtick.sources.companies import keyword_pairs
 
 
@@ -21,5 +20,5 @@ def route_posts(posts: DataFrame, companies: DataFrame, id_col: str = "id",
     """
     words = posts.select(F.col(id_col).alias("id"),
                          F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("keyword"))
-    pairs = bounded_broadcast(keyword_pairs(companies))
+    pairs = keyword_pairs(companies)
     return words.join(pairs, "keyword").select("id", "company_id").distinct()

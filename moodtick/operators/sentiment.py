@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from moodtick.functions.measures import sentiment_code
 from moodtick.functions.text import strip_space
-from moodtick.operators.broadcast import bounded_broadcast
 
 # Categories the classifier is trained on.
 CATEGORIES = ("pos", "neg", "neu")
@@ -122,8 +121,8 @@ class SentimentModel:
                                 ).distinct()
         occ = distinct.select("key", F.explode_outer(grams(F.col("text"), self.n)).alias("gram"))
         occ = occ.withColumn("ctx", F.substring("gram", 1, self.n - 1))
-        joined = (occ.join(bounded_broadcast(self.gram_lp), "gram", "left")
-                  .join(bounded_broadcast(self.ctx_lp), "ctx", "left"))
+        joined = (occ.join(self.gram_lp, "gram", "left")
+                  .join(self.ctx_lp, "ctx", "left"))
         lp = {c: F.when(F.col("gram").isNull(), F.lit(0)).otherwise(
             F.coalesce(F.col(f"g_{c}"), F.col(f"u_{c}"), F.lit(self.unseen))) for c in cats}
         sums = joined.groupBy("key").agg(*[F.sum(lp[c]).alias(f"s_{c}") for c in cats])

@@ -39,7 +39,9 @@ def run_day(spark: SparkSession, root: str, day: str = "2026-08-31",
             train_direction_models(spark, root, f"{base}/training")
             write_keyed(spark, f"{base}/training/_trained",
                         spark.createDataFrame([(day,)], "trained_on string"))
-        new = predict_days(spark, root, day, day, f"{base}/training")
+        predict_days(spark, root, day, day, f"{base}/training")
+        # all days this job predicted so far, which take precedence over the log
+        new = read_keyed(spark, f"{base}/training/predictions")
         logged = current_predictions(load(spark, root, "prediction_log"))
         in_force = logged.join(new.select("company_id", "day"), ["company_id", "day"],
                                "left_anti").unionByName(new)

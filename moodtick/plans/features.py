@@ -39,9 +39,12 @@ def asof_previous_change(spark: SparkSession, root: str, first_day: str = "2026-
     return history.asof_previous_quote(targets, current_quotes(spark, root))
 
 
-def trailing_three_days(spark: SparkSession, root: str) -> DataFrame:
-    """The seven measures of each of the three calendar days before each target day."""
-    return history.trailing_days(daily_sentiment_by_feed(spark, root), 3)
+def trailing_three_days(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
+    """The seven measures of each of the three calendar days before each target day.
+
+    ``daily`` is a stored daily table; without one, the planted sentiment is summed up from posts.
+    """
+    return history.trailing_days(daily_sentiment_by_feed(spark, root) if daily is None else daily, 3)
 
 
 # Daily measures of one company over the n days before a day, as bound parameters.
@@ -66,25 +69,31 @@ def lookback_days(spark: SparkSession, root: str, company: str = "KAVRO",
                                          "day": dt.date.fromisoformat(day), "n": n})
 
 
-def training_set(spark: SparkSession, root: str) -> DataFrame:
+def training_set(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
     """Label and 22 features per company and trading session.
 
     f0 is the previous session's change; f1-f7, f8-f14 and f15-f21 are the
     seven measures of calendar days D-1, D-2 and D-3. Both joins are inner.
     """
     prev = previous_session_change(spark, root)
-    trail = trailing_three_days(spark, root)
+    trail = trailing_three_days(spark, root, daily)
     return prev.join(trail, ["company_id", "day"]).select(
         "company_id", "day", up_label(F.col("change")).alias("label"),
         *history.feature_vector_columns("prev_change"))
 
 
 def serving_features(spark: SparkSession, root: str, first_day: str = "2026-08-17",
-                     last_day: str = "2026-08-31") -> DataFrame:
-    """The 22 features for prediction days, with the newest earlier quote as f0."""
+                     last_day: str = "2026-08-31", daily: DataFrame | None = None) -> DataFrame:
+    """The 22 features for prediction days, with the newest earlier quote as f0.
+
+    Of ``daily``, only the days that lie up to three days before the range are read.
+    """
     prev = asof_previous_change(spark, root, first_day, last_day).where(
         F.col("prev_change").isNotNull())
-    trail = trailing_three_days(spark, root)
+    if daily is not None:
+        daily = daily.where(F.col("day").between(
+            F.date_sub(F.lit(dt.date.fromisoformat(first_day)), 3), F.lit(dt.date.fromisoformat(last_day))))
+    trail = trailing_three_days(spark, root, daily)
     return prev.join(trail, ["company_id", "day"]).select(
         "company_id", "day", *history.feature_vector_columns("prev_change"))
 

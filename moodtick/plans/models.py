@@ -11,16 +11,20 @@ from moodtick.operators import direction as d
 from moodtick.operators.metrics import holdout_metrics as metrics_of
 from moodtick.operators.split import is_train
 from moodtick.plans.features import serving_features, training_set
+from moodtick.plans.sentiment import model_daily_sentiment
 from moodtick.schema import METHODS
 from moodtick.session import run_folder
 from moodtick.sources.store import read_keyed, read_partitioned, replace_partitions, upsert
 
 
-def feature_table(spark: SparkSession, root: str, base: str) -> DataFrame:
+def feature_table(spark: SparkSession, root: str, base: str, daily: DataFrame | None = None,
+                  before: dt.date | None = None) -> DataFrame:
     """Training rows with their split flag, written once to ``base`` and read back so
-    fitting and scoring never recompute the feature plan."""
-    rows = training_set(spark, root).withColumn(
-        "is_train", is_train(F.col("company_id"), F.col("day")))
+    fitting and scoring never recompute the feature plan. ``before`` leaves out later sessions."""
+    rows = training_set(spark, root, daily)
+    if before is not None:
+        rows = rows.where(F.col("day") < F.lit(before))
+    rows = rows.withColumn("is_train", is_train(F.col("company_id"), F.col("day")))
     rows.write.mode("overwrite").parquet(f"{base}/features")
     return spark.read.parquet(f"{base}/features")
 
@@ -77,7 +81,8 @@ def holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics_of(holdout_scores(spark, root), ["company_id", "method"])
 
 
-def train_models(spark: SparkSession, root: str, base: str) -> DataFrame:
+def train_models(spark: SparkSession, root: str, base: str, daily: DataFrame | None = None,
+                 before: dt.date | None = None) -> DataFrame:
     """Fit every company's three models on its train split and save the trained ones.
 
     The model table is written partitioned by company id with dynamic overwrite:
@@ -85,7 +90,7 @@ def train_models(spark: SparkSession, root: str, base: str) -> DataFrame:
     skipped companies keep whatever they had. Returns one report row per company
     and method with status, split sizes and hold-out metrics.
     """
-    feats = feature_table(spark, root, base)
+    feats = feature_table(spark, root, base, daily, before)
     d.fit_models(feats.where(F.col("is_train"))).write.mode("overwrite").parquet(
         f"{base}/fitted")
     fitted = spark.read.parquet(f"{base}/fitted")
@@ -124,7 +129,7 @@ def predict_with_saved(features: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def predict_days(spark: SparkSession, root: str, first_day: str, last_day: str,
-                 base: str | None = None) -> DataFrame:
+                 base: str | None = None, daily: DataFrame | None = None) -> DataFrame:
     """Predict every company and weekday of a range with the saved models and upsert
     the predictions by company and day.
 
@@ -137,7 +142,7 @@ def predict_days(spark: SparkSession, root: str, first_day: str, last_day: str,
     models = read_partitioned(spark, f"{base}/models", d.MODEL_SCHEMA)
     if models is None:
         models = spark.createDataFrame([], d.MODEL_SCHEMA)
-    preds = predict_with_saved(serving_features(spark, root, first_day, last_day), models)
+    preds = predict_with_saved(serving_features(spark, root, first_day, last_day, daily), models)
     first, last = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
     upsert(spark, f"{base}/predictions", preds, ["company_id", "day"])
     return (read_keyed(spark, f"{base}/predictions")
@@ -154,3 +159,18 @@ def predict_range(spark: SparkSession, root: str, first_day: str = "2026-08-03",
                   last_day: str = "2026-08-31", base: str | None = None) -> DataFrame:
     """Batch prediction for every company and weekday of a range (after an outage)."""
     return predict_days(spark, root, first_day, last_day, base)
+
+
+def predict_from_classified_posts(spark: SparkSession, root: str, day: str = "2026-08-31",
+                                  base: str | None = None) -> DataFrame:
+    """From raw posts to each company's direction for ``day``, with the trained classifier.
+
+    Posts are classified and stored with their daily measures. The three models of each company are
+    trained on that daily table and the sessions before ``day``, saved, and applied. Returns the 22
+    features of each company for ``day`` and the predictions, NULL for companies without models.
+    """
+    base = base or run_folder(spark, "classified")
+    daily = model_daily_sentiment(spark, root, f"{base}/sentiment")
+    train_models(spark, root, base, daily, dt.date.fromisoformat(day)).write.parquet(f"{base}/report")
+    predictions = predict_days(spark, root, day, day, base, daily)
+    return serving_features(spark, root, day, day, daily).join(predictions, ["company_id", "day"], "left")

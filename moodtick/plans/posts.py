@@ -11,6 +11,7 @@ from moodtick.operators.daily import daily_measures
 from moodtick.operators.routing import route_posts as route
 from moodtick.sources.posts import flatten_posts as flatten
 from moodtick.sources.posts import parse_post_lines as parse_lines
+from moodtick.operators.outcomes import newest_records
 from moodtick.tables import load
 
 
@@ -89,3 +90,10 @@ def late_posts_missed(spark: SparkSession, root: str, run_hour: int = 12) -> Dat
             .agg(F.count(F.lit(1)).alias("total"),
                  F.count(F.when(F.col("landed_at") > run_start, F.lit(1))).alias("missed"))
             .withColumn("missed_share", F.col("missed") / F.col("total")))
+
+
+def newest_sentiment_days(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Each company's ``k`` newest daily records as one list, newest first."""
+    return newest_records(daily_sentiment_by_feed(spark, root), k, cols=[
+        "day", "total", "positive", "neutral", "negative", "positive_urls", "neutral_urls",
+        "negative_urls"]).withColumnRenamed("records", "days")

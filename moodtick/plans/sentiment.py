@@ -72,13 +72,15 @@ def aggregate_days(scored: DataFrame, base: str) -> DataFrame:
     """
     replace_partitions(scored, f"{base}/scored_posts", spread=["id"])
     days = scored.select("day").distinct()
-    stored = spark_read(scored, f"{base}/scored_posts").join(days, "day", "left_semi")
-    replace_partitions(daily_measures(stored), f"{base}/daily_sentiment")
-    return spark_read(scored, f"{base}/daily_sentiment")
+    stored = read_like(scored, f"{base}/scored_posts").join(days, "day", "left_semi")
+    measures = daily_measures(stored)
+    replace_partitions(measures, f"{base}/daily_sentiment")
+    return read_like(measures, f"{base}/daily_sentiment")
 
 
-def spark_read(df: DataFrame, path: str) -> DataFrame:
-    return df.sparkSession.read.parquet(path)
+def read_like(df: DataFrame, path: str) -> DataFrame:
+    """A stored table with the columns of ``df``; a table without rows has no files to infer from."""
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def aggregate_day(spark: SparkSession, root: str, day: str = "2026-08-27",
@@ -88,8 +90,7 @@ def aggregate_day(spark: SparkSession, root: str, day: str = "2026-08-27",
     base = out or run_folder(spark, "daily")
     d = dt.date.fromisoformat(day)
     scored = standin_scored_posts(load(spark, root, "posts")).where(F.col("day") == F.lit(d))
-    aggregate_days(scored, base)
-    return (spark.read.parquet(f"{base}/daily_sentiment").where(F.col("day") == F.lit(d))
+    return (aggregate_days(scored, base).where(F.col("day") == F.lit(d))
             .select("company_id", "day", "total", "positive", "neutral", "negative",
                     "positive_urls", "neutral_urls", "negative_urls"))
 
@@ -101,8 +102,7 @@ def backfill_sentiment(spark: SparkSession, root: str, cutoff: str = "2026-08-24
     base = out or run_folder(spark, "backfill")
     c = dt.date.fromisoformat(cutoff)
     scored = standin_scored_posts(load(spark, root, "posts")).where(F.col("day") < F.lit(c))
-    aggregate_days(scored, base)
-    return spark.read.parquet(f"{base}/daily_sentiment").select(
+    return aggregate_days(scored, base).select(
         "company_id", "day", "total", "positive", "neutral", "negative",
         "positive_urls", "neutral_urls", "negative_urls")
 

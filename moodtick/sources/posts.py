@@ -11,7 +11,19 @@ from moodtick.functions.measures import reach_weight, url_count
 from moodtick.schema import POST_FIELDS, POST_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(POST_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+_OUTER_SCHEMA = T.StructType([T.StructField("post", T.StructType(POST_SCHEMA.fields)),
+                              T.StructField(_CORRUPT, T.StringType())])
+_TEXT_FIELDS = [f.name for f in POST_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _nested_text(value: Column, parsed: Column) -> Column:
+    """True when a text field of a post holds an object or a list instead of text."""
+    found = F.lit(False)
+    for name in _TEXT_FIELDS:
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant"))
+        # only text that looks like JSON needs the second look
+        found = found | F.when(parsed[name].rlike(r"^[\[{]"), kind.rlike("^(OBJECT|ARRAY)")).otherwise(False)
+    return F.coalesce(found, F.lit(False))
 
 
 def feed_of(file_name: Column) -> Column:
@@ -28,14 +40,19 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     Undeclared fields are ignored and absent ones are NULL.
     """
     value = F.col(value_col)
-    parsed = F.from_json(value, _PARSE_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    # A parser stops after the first value. Put inside an object and inside an array, a line only
+    # passes both if nothing but white space follows its object.
+    outer = F.from_json(F.concat(F.lit('{"post":'), value, F.lit("}")), _OUTER_SCHEMA, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false"})
+    parsed = outer["post"]
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
     corrupt = (value.isNull()
-               | (F.trim(value) == "")
-               | value.startswith("﻿")
-               | ~F.ltrim(value).startswith("{")
+               | ~value.rlike(r"^[ \t\r\n]*\{")
+               | ~F.coalesce(alone, F.lit(False))
                | parsed.isNull()
-               | parsed[_CORRUPT].isNotNull())
+               | outer[_CORRUPT].isNotNull()
+               | _nested_text(value, parsed))
     staged = lines.withColumn("_parsed", parsed).withColumn("corrupt", corrupt)
     post_cols = [F.when(~F.col("corrupt"), F.col("_parsed")[name]).alias(name)
                  for name in POST_FIELDS]

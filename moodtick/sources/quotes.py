@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from moodtick.functions.dates import quote_date
 from moodtick.functions.text import strip_space
-from moodtick.operators.broadcast import bounded_broadcast
 
 _PRICE = r"^[0-9]+(\.[0-9]+)?$"
 _CHANGE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
@@ -61,7 +60,7 @@ def parse_quote_lines(quote_lines: DataFrame) -> DataFrame:
 
 def tracked_candidates(parsed: DataFrame, companies: DataFrame) -> DataFrame:
     """Valid parsed quotes of tracked companies (a semi join on the company dimension)."""
-    tracked = bounded_broadcast(companies.select("company_id"))
+    tracked = companies.select("company_id")
     return (parsed.where(F.col("reason").isNull())
             .join(tracked, "company_id", "left_semi"))
 
@@ -86,7 +85,7 @@ def current_quotes(quote_lines: DataFrame, companies: DataFrame) -> DataFrame:
 def rejected_quote_lines(parsed: DataFrame, companies: DataFrame) -> DataFrame:
     """Lines that cannot enter the quote table: the parse reason, or ``untracked``."""
     cols = ["fetch_id", "fetched_at", "source_file", "line", "reason"]
-    tracked = bounded_broadcast(companies.select("company_id"))
+    tracked = companies.select("company_id")
     bad = parsed.where(F.col("reason").isNotNull()).select(*cols)
     untracked = (parsed.where(F.col("reason").isNull())
                  .join(tracked, "company_id", "left_anti")

@@ -1,11 +1,10 @@
 """Stored tables on plain Parquet: keyed upserts and whole-partition replacement.
 
-A keyed table lives in ``<root>/v=<n>/`` version folders plus a one-row pointer
-table ``<root>/_current`` that names the version in force. An upsert reads the
-version in force, merges the new rows by key, writes the next version and then
-moves the pointer, so readers never see a half-written table and a failed run
-leaves the previous version in force. One writer per table is assumed. Keyed
-tables grow by one row per company and day, so rewriting them is cheap.
+A keyed table lives in version folders ``<root>/v=<n>/``. In force is the newest one whose write
+was completed, which its ``_SUCCESS`` file shows. An upsert merges the new rows into it by key and
+writes the next version, so a run that fails or is killed at any point leaves the table as it was.
+One writer per table is assumed. Earlier versions stay until the owner of the folder removes them.
+Keyed tables grow by one row per company and day, so rewriting them is cheap.
 """
 
 from __future__ import annotations
@@ -15,29 +14,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _current_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.parquet(f"{root}/_current").first()
-    except AnalysisException:
-        return None
-    return None if row is None else int(row["version"])
+def _versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """The table's version numbers, and whether each was completed."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return {}
+    names = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("v=")]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {int(p.getName()[2:]): store.exists(done(p, "_SUCCESS")) for p in names}
 
 
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
     """The version in force of a keyed table, or None when it was never written."""
-    version = _current_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{root}/v={version}")
+    done = [n for n, completed in _versions(spark, root).items() if completed]
+    return spark.read.parquet(f"{root}/v={max(done)}") if done else None
 
 
 def write_keyed(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the next version of a keyed table and put it in force."""
-    version = (_current_version(spark, root) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{root}/v={version}")
-    (spark.createDataFrame([(version,)], "version int")
-     .coalesce(1).write.mode("overwrite").parquet(f"{root}/_current"))
-    return spark.read.parquet(f"{root}/v={version}")
+    path = f"{root}/v={max(_versions(spark, root), default=0) + 1}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert(spark: SparkSession, root: str, new_rows: DataFrame, keys: list[str],

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.functions.text import tokens
-from moodtick.operators.broadcast import bounded_broadcast
 from moodtick.sources.companies import keyword_pairs
 from moodtick.sources.posts import parse_post_lines
 from moodtick.streaming.source import batch_path, landing_stream, run_to_end
@@ -24,7 +23,7 @@ def routed_lines(lines: DataFrame, companies: DataFrame) -> DataFrame:
     parsed = parse_post_lines(lines, keep_value=True).where(~F.col("corrupt"))
     words = parsed.select("file_name", "line_no", "id", "value",
                           F.explode(F.array_distinct(tokens(F.col("text")))).alias("keyword"))
-    pairs = bounded_broadcast(keyword_pairs(companies))
+    pairs = keyword_pairs(companies)
     return (words.join(pairs, "keyword")
             .dropDuplicates(["company_id", "file_name", "line_no"])
             .select("company_id", "file_name", "line_no", "id", "value"))
