@@ -103,7 +103,7 @@ class SentimentModel:
                        F.log(F.coalesce(F.col(c), F.lit(0)) + 1.0)
                        - F.log(F.coalesce(F.col(f"ctx_{c}"), F.lit(0)) + v)).alias(f"g_{c}")
                        for c in cats]))
-        # Both tables are vocabulary-sized: cached once, size-checked, then broadcast.
+        # Both tables are vocabulary-sized: cached once.
         self.gram_lp = gram_lp.cache()
         self.ctx_lp = ctx_lp.cache()
         self.unseen = round(-math.log(v) * _SCALE)
