@@ -151,16 +151,21 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _group_links(sets: DataFrame, folder: str) -> DataFrame:
     """Links between each text and one class, the centre, that shares one of its grouping keys.
 
-    First all keys have the same order of centres, so that most texts meet one centre. Texts that
-    this leaves alone then meet another centre for each key.
+    A centre is the text whose keys most others share: in a family of near copies, that is one close
+    to what all were made from, so that most of the family links with it. Texts that this leaves
+    alone then meet another centre for each key.
     """
     keys = sets.select("class_id", F.posexplode("keys").alias("slot", "key"))
+    sizes = keys.groupBy("slot", "key").agg(F.count("*").alias("size")).where("size > 1")
+    keys = written(keys.join(sizes, ["slot", "key"]), folder, "keys")
+    typical = keys.groupBy("class_id").agg((-F.sum("size")).alias("rank"))
+    keys = written(keys.join(typical, "class_id"), folder, "ranked-keys")
 
     def linked(order: Column, asked: DataFrame) -> DataFrame:
-        centres = keys.groupBy("slot", "key").agg(F.min_by("class_id", order).alias("b"), F.count("*").alias("size"))
-        pairs = asked.join(centres.where("size > 1"), ["slot", "key"]).selectExpr("class_id a", "b")
+        centres = keys.groupBy("slot", "key").agg(F.min_by("class_id", order).alias("b"))
+        pairs = asked.join(centres, ["slot", "key"]).selectExpr("class_id a", "b")
         return _verified(pairs.where("a <> b").distinct(), sets)
-    first = written(linked(F.col("class_id"), keys), folder, "first-links")
+    first = written(linked(F.struct("rank", "class_id"), keys), folder, "first-links")
     met = first.select(F.col("a").alias("class_id")).union(first.select("b")).distinct()
     return first.union(linked(F.xxhash64("slot", "class_id"), keys.join(met, "class_id", "left_anti")))
 
@@ -184,18 +189,29 @@ def _outer_links(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
     # A link shares 3/7 of both sizes' sum or more: at least 6/7 of the smaller set and 3/4 of the
     # larger one. Of the tokens that other groups hold, leaving out all but one of that number
     # keeps a shared one; with the rarest first, few texts meet by chance.
-    shared = written(cells.groupBy("class_id", "n", "group").agg(
-        F.array_sort(F.collect_list(F.struct("spread", "token"))).alias("rare")), folder, "shared")
-
-    def rarest(least: str) -> DataFrame:
-        return shared.where(f"size(rare) >= {least}").select("class_id", "n", "group", F.explode(F.expr(
-            f"slice(rare, 1, cast(size(rare) - {least} + 1 as int)).token")).alias("token"))
-    held = rarest("ceil(3 * n / 4)").groupBy("token", F.col("group").alias("other")).agg(F.max("n").alias("top"))
-    opened = (rarest("ceil(6 * n / 7)").join(held, "token").where("other <> `group` AND n <= top")
-              .select("class_id", "n", "other").distinct())
-    members = near.select(F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    pairs = (opened.join(members, "other").where(f"n <= m AND 100 * n >= {SIMILARITY} * m")
-             .selectExpr("class_id a", "b"))
+    shared = cells.groupBy("class_id", "n", "group").agg(
+        F.array_sort(F.collect_list(F.struct("spread", "token"))).alias("rare")).where("size(rare) >= ceil(3 * n / 4)")
+    members = near.groupBy("group").agg(F.count("*").alias("members"))
+    asking = written(shared.join(members, "group").select(
+        "class_id", "n", "group", "members", F.size("rare").alias("held"),
+        F.posexplode(F.expr("slice(rare, 1, cast(size(rare) - ceil(3 * n / 4) + 1 as int)).token")).alias("at", "token"))
+        .withColumn("smaller", F.expr("at <= held - ceil(6 * n / 7)")).drop("at", "held"), folder, "asking")
+    held = asking.groupBy("token", F.col("group").alias("other"), F.col("members").alias("others")).agg(
+        F.max("n").alias("top"), F.min(F.when(F.col("smaller"), F.col("n"))).alias("low"))
+    # texts of the smaller group ask the larger one, whose texts are one row for each token
+    opened = (asking.join(held, "token")
+              .where("members < others OR (members = others AND `group` < other)")
+              .where("(smaller AND n <= top) OR n >= low").select("class_id", "n", "other", "others").distinct())
+    opened = written(opened, folder, "opened")
+    # how much of the text the union of a whole group holds; a group of one is compared directly
+    union = cells.select("token", F.col("group").alias("other")).distinct()
+    covered = (opened.where("others > 1").join(cells.select("class_id", "token"), "class_id")
+               .join(union, ["token", "other"]).groupBy("class_id", "n", "other").agg(F.count("*").alias("most")))
+    opened = covered.where("most >= ceil(3 * n / 4)").union(
+        opened.where("others = 1").select("class_id", "n", "other", F.col("n").alias("most")))
+    inside = near.select(F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
+    pairs = (opened.join(inside, "other").where("7 * most >= 3 * (n + m)")
+             .where(f"100 * least(n, m) >= {SIMILARITY} * greatest(n, m)").selectExpr("class_id a", "b"))
     return _verified(pairs, near)
 
 
