@@ -203,16 +203,39 @@ def _outer_links(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
               .where("members < others OR (members = others AND `group` < other)")
               .where("(smaller AND n <= top) OR n >= low").select("class_id", "n", "other", "others").distinct())
     opened = written(opened, folder, "opened")
-    # how much of the text the union of a whole group holds; a group of one is compared directly
-    union = cells.select("token", F.col("group").alias("other")).distinct()
-    covered = (opened.where("others > 1").join(cells.select("class_id", "token"), "class_id")
-               .join(union, ["token", "other"]).groupBy("class_id", "n", "other").agg(F.count("*").alias("most")))
-    opened = covered.where("most >= ceil(3 * n / 4)").union(
-        opened.where("others = 1").select("class_id", "n", "other", F.col("n").alias("most")))
-    inside = near.select(F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"))
-    pairs = (opened.join(inside, "other").where("7 * most >= 3 * (n + m)")
-             .where(f"100 * least(n, m) >= {SIMILARITY} * greatest(n, m)").selectExpr("class_id a", "b"))
-    return _verified(pairs, near)
+    alone = opened.where("others = 1").join(
+        near.select(F.col("class_id").alias("b"), F.col("group").alias("other")), "other").selectExpr("class_id a", "b")
+    large = opened.where("others > 1")
+    return _verified(alone, near).union(_large_group_links(large, cells, near, folder))
+
+
+def _large_group_links(opened: DataFrame, cells: DataFrame, near: DataFrame, folder: str) -> DataFrame:
+    """Links between texts and the groups of several texts opened for them (class_id, n, other, others).
+
+    A text linked with the group's centre, whose tokens most members share, needs no other member.
+    For the rest, the tokens that the group's union holds bound what any member can share, so a
+    linked member holds one of the rarest of them.
+    """
+    union = cells.groupBy("token", F.col("group").alias("other")).agg(F.count("*").alias("holders"))
+    covered = (opened.join(cells.select("class_id", "token"), "class_id").join(union, ["token", "other"])
+               .groupBy("class_id", "n", "other").agg(F.array_sort(F.collect_list(F.struct("holders", "token"))).alias("met")))
+    covered = written(covered.where("size(met) >= ceil(3 * n / 4)"), folder, "covered")
+
+    sizes = opened.select("other", "others").distinct()
+    inside = cells.select(F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), "token")
+    centres = (inside.join(union, ["token", "other"]).join(sizes, "other").groupBy("other", "b")
+               .agg(F.sum(F.expr("2 * holders - others")).alias("shared"))
+               .groupBy("other").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+    central = covered.join(centres, "other").select("class_id", "b", "other")
+    first = written(_verified(central.selectExpr("class_id a", "b"), near), folder, "central-links")
+    done = central.join(first, (central.class_id == first.a) & (central.b == first.b)).select("class_id", "other")
+
+    rare = covered.join(done, ["class_id", "other"], "left_anti").select(
+        "class_id", "n", "other", F.size("met").alias("most"),
+        F.posexplode(F.expr("slice(met, 1, cast(size(met) - ceil(3 * n / 4) + 1 as int)).token")).alias("at", "token"))
+    pairs = (rare.join(inside, ["other", "token"]).where("7 * (most - at) >= 3 * (n + m)")
+             .where(f"100 * least(n, m) >= {SIMILARITY} * greatest(n, m)").selectExpr("class_id a", "b").distinct())
+    return first.union(_verified(pairs, near))
 
 
 def jaccard_components(docs: DataFrame, folder: str) -> DataFrame:

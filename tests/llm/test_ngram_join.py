@@ -54,6 +54,21 @@ def test_components_equal_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == expected(rows)
 
 
+def test_large_family_with_borderline_members_equals_brute_force(spark):
+    """Invented copies of one text, edited so much that many lie just around the similarity."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    edited = [list(base)]
+    for _ in range(250):
+        text = list(rng.choice(edited) if rng.random() < 0.3 else base)
+        for _ in range(rng.randint(1, 6)):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(40)}"
+        edited.append(text[:rng.choice((150, 150, 125))])
+    rows = [(i + 1, " ".join(t)) for i, t in enumerate(edited)]
+    got = jaccard_components(spark.createDataFrame(rows, SCHEMA).repartition(3), run_folder(spark, "test"))
+    assert sorted(map(tuple, got.collect())) == expected(rows)
+
+
 def test_one_of_each_component_stays(spark):
     rows = made_up_texts(5) + [(1, None)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA + ", n_shingles string")
