@@ -223,9 +223,9 @@ def _large_group_links(opened: DataFrame, cells: DataFrame, near: DataFrame, fol
 
     sizes = opened.select("other", "others").distinct()
     inside = cells.select(F.col("class_id").alias("b"), F.col("n").alias("m"), F.col("group").alias("other"), "token")
-    centres = (inside.join(union, ["token", "other"]).join(sizes, "other").groupBy("other", "b")
-               .agg(F.sum(F.expr("2 * holders - others")).alias("shared"))
-               .groupBy("other").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+    centres = (inside.join(union, ["token", "other"]).groupBy("other", "b")
+               .agg(F.sum("holders").alias("holders"), F.count("*").alias("tokens")).join(sizes, "other")
+               .groupBy("other").agg(F.max_by("b", F.expr("struct(2 * holders - others * tokens, b)")).alias("b")))
     central = covered.join(centres, "other").select("class_id", "b", "other")
     first = written(_verified(central.selectExpr("class_id a", "b"), near), folder, "central-links")
     done = central.join(first, (central.class_id == first.a) & (central.b == first.b)).select("class_id", "other")
