@@ -3,6 +3,8 @@
 Numbers, capitalised words and units of measurement become typed placeholders in documents and
 benchmark items alike. Windows of such words are joined by hash. A match then counts if the values
 behind the placeholders are used consistently: where the item repeats a value, so does the document.
+Every text is read twice, as written and with all letters alike. The second reading knows no names,
+and finds copies in capitals or in lower case.
 """
 
 from __future__ import annotations
@@ -39,6 +41,11 @@ def canonical(clean: Column) -> Column:
     return F.regexp_replace(numbers, rf"(?<=N )(?:{UNITS.replace(' ', '|')})(?![^ ])", "U")
 
 
+def readings(text: str) -> Column:
+    """The bare text as written, and in lower case, with ss for ß as capitals have it."""
+    return F.transform(F.array(bare(text)), lambda t: F.array(t, F.replace(F.lower(t), F.lit("ß"), F.lit("ss"))))[0]
+
+
 def windows(column: str) -> Column:
     """Hashes of all windows of an array of words; none where it has fewer words."""
     last = F.size(column) - WINDOW
@@ -47,10 +54,11 @@ def windows(column: str) -> Column:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    listed = items.select("item_id", F.split(canonical(bare("text")), " ").alias("words"))
+    listed = items.select("item_id", F.posexplode(readings("text")).alias("reading", "clean"))
+    listed = listed.select("item_id", "reading", F.split(canonical(F.col("clean")), " ").alias("words"))
     listed = listed.withColumn("total", F.size("words") - (WINDOW - 1)).where("total > 0")
     plain = F.expr(f"size(filter(slice(words, at + 1, {WINDOW}), w -> w not in ('N', 'C', 'U')))")
-    return (listed.select("item_id", "total", "words", F.posexplode(windows("words")).alias("at", "window"))
+    return (listed.select("item_id", "reading", "total", "words", F.posexplode(windows("words")).alias("at", "window"))
             .where(plain >= PLAIN_WORDS).drop("words"))
 
 
@@ -60,26 +68,30 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     Returns doc_id, row_key (a hash of doc_id and text), item_id, first_word, coverage (share of the
     item's windows) and consistency (share of its slots). Items of fewer than eight words, and
     windows of nearly only placeholders, match nothing. Null and empty texts hold no item; repeated
-    rows and items give one result.
+    rows and items give one result, that of the place with the largest coverage.
     """
     items = items.where("item_id is not null and text is not null").dropDuplicates(["item_id", "text"])
     places = written(_item_windows(items), folder, "item-windows")
     if places.count() <= BROADCAST_WINDOWS:
         places = F.broadcast(places)
     key = F.xxhash64("doc_id", "text").alias("row_key")
-    held = docs.select(key, F.split(canonical(bare("text")), " ").alias("words"))
-    held = held.select("row_key", F.posexplode(windows("words")).alias("place", "window"))
-    found = (held.join(places, "window")
-             .groupBy("row_key", "item_id", "total", (F.col("place") - F.col("at")).alias("first_word"))
+    held = docs.select(key, F.posexplode(readings("text")).alias("reading", "clean"))
+    held = held.select("row_key", "reading", F.split(canonical(F.col("clean")), " ").alias("words"))
+    held = held.select("row_key", "reading", F.posexplode(windows("words")).alias("place", "window"))
+    found = (held.join(places, ["window", "reading"])
+             .groupBy("row_key", "item_id", "reading", "total", (F.col("place") - F.col("at")).alias("first_word"))
              .agg(F.countDistinct("at").alias("hits")))
     found = found.where(f"hits >= least(0.5 * total, {ENOUGH_WINDOWS})")
     found = written(found, folder, "found")
 
     texts = docs.select("doc_id", "text", key).join(found.select("row_key").distinct(), "row_key")
-    texts = texts.dropDuplicates(["row_key"]).select("row_key", "doc_id", F.split(bare("text"), " ").alias("said"))
-    asked = items.select("item_id", F.split(bare("text"), " ").alias("asked"),
-                         F.split(canonical(bare("text")), " ").alias("kinds"))
-    both = found.join(texts, "row_key").join(asked, "item_id")
+    texts = texts.dropDuplicates(["row_key"]).select(
+        "row_key", "doc_id", F.posexplode(readings("text")).alias("reading", "clean"))
+    texts = texts.select("row_key", "doc_id", "reading", F.split("clean", " ").alias("said"))
+    asked = items.select("item_id", F.posexplode(readings("text")).alias("reading", "clean"))
+    asked = asked.select("item_id", "reading", F.split("clean", " ").alias("asked"),
+                         F.split(canonical(F.col("clean")), " ").alias("kinds"))
+    both = found.join(texts, ["row_key", "reading"]).join(asked, ["item_id", "reading"])
     # values of the item's slots beside those at the same places of the document
     aligned = F.expr("""filter(transform(kinds, (k, i) -> struct(k as kind, asked[i] as item,
         if(first_word + i >= 0, get(said, first_word + i), null) as doc)),
@@ -87,8 +99,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     both = both.withColumn("slots", aligned)
     values, pairs = F.size(F.expr("array_distinct(slots.item)")), F.size(F.array_distinct("slots"))
     both = both.withColumn("consistency", F.when(pairs == 0, 1.0).otherwise(values / pairs))
-    return both.where(F.col("consistency") >= CONSISTENT).select(
-        "doc_id", "row_key", "item_id", "first_word", (F.col("hits") / F.col("total")).alias("coverage"), "consistency")
+    both = both.where(F.col("consistency") >= CONSISTENT).withColumn("coverage", F.col("hits") / F.col("total"))
+    best = F.max(F.struct("coverage", "consistency", (-F.col("first_word")).alias("before"))).alias("best")
+    return both.groupBy("doc_id", "row_key", "item_id").agg(best).select(
+        "doc_id", "row_key", "item_id", (-F.col("best.before")).alias("first_word"), "best.coverage", "best.consistency")
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:

@@ -55,6 +55,19 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     assert {3, 4, 5} <= {r.doc_id for r in kept.select(*docs.columns).collect()} <= {3, 4, 5, 6}
 
 
+def leaks(spark, texts, item):
+    """Numbers of the texts that hold the item."""
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    return sorted(r.doc_id for r in decontamination.find_leaks(docs, items, run_folder(spark, "test")).collect())
+
+
+def test_leaks_in_capitals_and_in_lower_case(spark):
+    item = "Anna has 12 apples. She takes the Long Road to Ulm, 5 km away. There Ben and Eva eat 12 große apples with Tom"
+    copies = [item.upper(), item.lower(), item.title(), item.upper().replace("12", "31")]
+    assert leaks(spark, [*copies, PROSE.upper()], item) == [0, 1, 2, 3]
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "a" if i < 20 else "b", ["menu", f"line {i}", "menu"]) for i in range(22)]
     rows += [(98, None, None), (99, "a", [])]
