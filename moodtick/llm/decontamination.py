@@ -3,6 +3,7 @@
 Numbers, capitalised words and units of measurement become typed placeholders in documents and
 benchmark items alike. Windows of such words are joined by hash. A match then counts if the values
 behind the placeholders are used consistently: where the item repeats a value, so does the document.
+Only the windows found are compared, as a document may hold a part of an item and go on differently.
 Every text is read twice, as written and with all letters alike. The second reading knows no names,
 and finds copies in capitals or in lower case.
 """
@@ -66,7 +67,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     """Benchmark items (item_id, text) that rows of ``docs`` (doc_id, text) hold.
 
     Returns doc_id, row_key (a hash of doc_id and text), item_id, first_word, coverage (share of the
-    item's windows) and consistency (share of its slots). Items of fewer than eight words, and
+    item's windows) and consistency (share of the slots
+    inside the windows found). Items of fewer than eight words, and
     windows of nearly only placeholders, match nothing. Null and empty texts hold no item; repeated
     rows and items give one result, that of the place with the largest coverage.
     """
@@ -80,8 +82,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     held = held.select("row_key", "reading", F.posexplode(windows("words")).alias("place", "window"))
     found = (held.join(places, ["window", "reading"])
              .groupBy("row_key", "item_id", "reading", "total", (F.col("place") - F.col("at")).alias("first_word"))
-             .agg(F.countDistinct("at").alias("hits")))
-    found = found.where(f"hits >= least(0.5 * total, {ENOUGH_WINDOWS})")
+             .agg(F.collect_set(F.struct("at", "place")).alias("matched")))
+    found = found.where(f"size(matched) >= least(0.5 * total, {ENOUGH_WINDOWS})")
     found = written(found, folder, "found")
 
     texts = docs.select("doc_id", "text", key).join(found.select("row_key").distinct(), "row_key")
@@ -92,14 +94,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     asked = asked.select("item_id", "reading", F.split("clean", " ").alias("asked"),
                          F.split(canonical(F.col("clean")), " ").alias("kinds"))
     both = found.join(texts, ["row_key", "reading"]).join(asked, ["item_id", "reading"])
-    # values of the item's slots beside those at the same places of the document
-    aligned = F.expr("""filter(transform(kinds, (k, i) -> struct(k as kind, asked[i] as item,
-        if(first_word + i >= 0, get(said, first_word + i), null) as doc)),
-        s -> s.kind in ('N', 'C', 'U') and s.doc is not null)""")
+    # values of the item's slots beside the document's, inside the matched windows only
+    aligned = F.expr(f"""array_distinct(flatten(transform(matched, m -> filter(
+        transform(sequence(0, {WINDOW - 1}), i -> struct(
+            kinds[m.at + i] as kind, asked[m.at + i] as item, said[m.place + i] as doc)),
+        s -> s.kind in ('N', 'C', 'U')))))""")
     both = both.withColumn("slots", aligned)
-    values, pairs = F.size(F.expr("array_distinct(slots.item)")), F.size(F.array_distinct("slots"))
+    values, pairs = F.size(F.expr("array_distinct(slots.item)")), F.size("slots")
     both = both.withColumn("consistency", F.when(pairs == 0, 1.0).otherwise(values / pairs))
-    both = both.where(F.col("consistency") >= CONSISTENT).withColumn("coverage", F.col("hits") / F.col("total"))
+    both = both.where(F.col("consistency") >= CONSISTENT).withColumn("coverage", F.size("matched") / F.col("total"))
     best = F.max(F.struct("coverage", "consistency", (-F.col("first_word")).alias("before"))).alias("best")
     return both.groupBy("doc_id", "row_key", "item_id").agg(best).select(
         "doc_id", "row_key", "item_id", (-F.col("best.before")).alias("first_word"), "best.coverage", "best.consistency")

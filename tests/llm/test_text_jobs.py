@@ -68,6 +68,15 @@ def test_leaks_in_capitals_and_in_lower_case(spark):
     assert leaks(spark, [*copies, PROSE.upper()], item) == [0, 1, 2, 3]
 
 
+def test_leaks_of_a_part_with_other_names(spark):
+    item = ("when Anna came to the market she bought 12 red apples and then gave some of them to her "
+            "brother who ate all but two of these on the way back to their house where Anna put "
+            "12 pears for Anna into 12 bags before Anna left 12 of them with Anna")
+    part = " ".join(item.split()[:31]).replace("Anna", "Carla").replace("12", "31")
+    other = "Now Xu has 4 cats while Yan feeds 5 dogs and Zoe keeps 6 birds near 7 trees in Rome"
+    assert leaks(spark, [f"{part} {other}", other], item) == [0]
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "a" if i < 20 else "b", ["menu", f"line {i}", "menu"]) for i in range(22)]
     rows += [(98, None, None), (99, "a", [])]
