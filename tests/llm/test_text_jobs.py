@@ -77,6 +77,25 @@ def test_leaks_of_a_part_with_other_names(spark):
     assert leaks(spark, [f"{part} {other}", other], item) == [0]
 
 
+def test_leaks_with_words_added_or_missing(spark):
+    item = ("every morning the baker Anna takes 12 loaves from the oven and puts them on a long table while "
+            "her friend Ben counts 12 of them again and writes the sum into a small red book")
+    words = item.split()
+    added, missing = " ".join([*words[:17], "very", *words[17:]]), " ".join(words[:17] + words[18:])
+    named = item.replace("Ben", "Carla von Stein").replace("Anna", "Eva Maria Lopez")
+    halves = " ".join([*words[:14], *PROSE.split(), *words[21:27]])
+    assert leaks(spark, [added, missing, named, f"Yes {named}", halves], item) == [0, 1, 2, 3]
+    short = words[:16]
+    assert leaks(spark, [" ".join([*short[:8], "often", *short[8:]]), " ".join(short[:8])], " ".join(short)) == [0]
+
+
+def test_first_word_counts_each_word_of_a_name(spark):
+    item = "Anna Lopez takes 12 loaves from the oven and puts them on a long table"
+    docs = spark.createDataFrame([(1, f"so said Eva Maria Stein and then {item.replace('12', '31')}", "")], DOCS)
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r.first_word for r in decontamination.find_leaks(docs, items, run_folder(spark, "test")).collect()] == [7]
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "a" if i < 20 else "b", ["menu", f"line {i}", "menu"]) for i in range(22)]
     rows += [(98, None, None), (99, "a", [])]
