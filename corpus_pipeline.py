@@ -23,9 +23,10 @@ from moodtick.tables import load
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents whose toxicity score is below 0.5."""
     folder = start(spark, "drop-toxic")
-    scores = score_toxicity(docs, fit_toxicity(docs, load(spark, root, "labels")))
-    toxic = written(scores.where("score >= 0.5").select("doc_id").distinct(), folder, "toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")  # a doc_id may be missing or shared
+    scores = score_toxicity(docs.select(key.alias("doc_id"), "text"), fit_toxicity(docs, load(spark, root, "labels")))
+    toxic = written(scores.where("score >= 0.5").select(F.col("doc_id").alias("row_key")).distinct(), folder, "toxic")
+    return docs.withColumn("row_key", key).join(toxic, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

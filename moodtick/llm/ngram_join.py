@@ -287,14 +287,21 @@ def jaccard_components(docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_per_component(docs: DataFrame, folder: str) -> DataFrame:
     """Drop near copies: of each component, the row with the smallest doc_id stays, once.
 
-    Rows without words stay, and so do rows without a doc_id. Rows that share a doc_id stand or
-    fall together; where they stay, each of their texts stays once.
+    Rows are told apart by doc_id and text together. One without a doc_id stays only where its
+    component has no other, and rows that share a doc_id are judged by their own texts. Rows without
+    words stay.
     """
-    parts = written(jaccard_components(docs, folder), folder, "parts")
-    gone = parts.where("doc_id <> component_id").select("doc_id").distinct()
-    again = parts.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
-    single = docs.join(gone.union(again), "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.join(again.join(gone, "doc_id", "left_anti"), "doc_id", "left_semi")
+    key = F.xxhash64("doc_id", "text")
+    parts = written(jaccard_components(docs.select(key.alias("doc_id"), "text"), folder), folder, "parts")
+    parts = parts.groupBy(F.col("doc_id").alias("row_key"), "n_shingles", "component_id").count()
+    rows = written(docs.select(key.alias("row_key"), "doc_id").distinct().join(parts, "row_key"), folder, "row-parts")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
+    stay = rows.groupBy("component_id").agg(first).select("first.row_key")
+    gone = written(rows.select("row_key").join(stay, "row_key", "left_anti"), folder, "gone")
+    again = rows.where("count > 1 and (doc_id is not null or n_shingles > 0)").select("row_key")
+    keyed = docs.withColumn("row_key", key)
+    single = keyed.join(gone.union(again), "row_key", "left_anti").select(*docs.columns)
+    repeated = keyed.join(again.join(gone, "row_key", "left_anti"), "row_key", "left_semi")
     return single.unionByName(repeated.select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 

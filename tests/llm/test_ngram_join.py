@@ -80,6 +80,13 @@ def test_one_of_each_component_stays(spark):
     assert {doc_id for doc_id, _ in kept} == {c for _, _, c in parts}
 
 
+def test_copies_with_missing_and_shared_ids(spark):
+    rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "u v w x y z"), (5, "a b c d e f"), (5, "g h i j k l"),
+            (None, "m n o p q r"), (None, "m n o p q r"), (None, None), (None, None)]
+    kept = keep_one_per_component(spark.createDataFrame(rows, SCHEMA), run_folder(spark, "test")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[1], rows[2], rows[4], rows[5], rows[7], rows[8]]))
+
+
 def test_empty_table_and_null_ids(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard_components(empty, run_folder(spark, "test")).count() == 0

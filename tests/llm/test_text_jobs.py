@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from moodtick.llm import decontamination, license_scan, line_dedup, mixing, quality, toxicity, warc
 from moodtick.session import run_folder
 
@@ -158,6 +159,17 @@ def test_toxic_spans_and_scores(spark):
     assert [tuple(s) for s in got[None].spans] == [(5, 12)]
 
 
+def test_toxic_rows_with_missing_and_shared_ids(spark, scratch):
+    texts, toxic, _ = made_up_labelled()
+    labels = spark.createDataFrame([(i, 1, int(t)) for i, t in enumerate(toxic)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    bad, fine = "fine zorfabc zorfabd zorfabe", "a fine text"
+    odd = [(None, bad, ""), (None, fine, ""), (900, bad, ""), (900, fine, "")]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)] + odd, DOCS)
+    kept = {tuple(r) for r in corpus_pipeline.drop_toxic(spark, docs, scratch).collect()}
+    assert kept & set(odd) == {odd[1], odd[3]}
+
+
 def test_marginals_equal_enumeration():
     weight, moves = np.array([0.3, 2.0, 0.7, 5.0]), np.array([[1.0, 0.4], [0.6, 1.7]])
     total, on = 0.0, np.zeros(4)
