@@ -10,14 +10,14 @@ _CLASSES = (("positive", 1), ("neutral", 0), ("negative", -1))
 
 def daily_measures(scored: DataFrame, sentiment_col: str = "sentiment",
                    keys: tuple = ("company_id", "day"), with_urls: bool = False,
-                   legacy: bool = False) -> DataFrame:
+                   legacy: bool = False, extra: tuple[Column, ...] = ()) -> DataFrame:
     """The seven daily measures per key: volume, weight per class, links per class.
 
     ``total`` counts rows, repeats included. A class weight sums ``weight`` over
     the rows of that class; NULL weights add nothing and an empty sum is 0.
     With ``legacy`` the class weight is a plain sum of per-row terms (the weight
     for the class, else 0), which is NULL only when every term is NULL. One
-    ``agg`` call computes everything, so Spark aggregates partially before the
+    ``agg`` call computes everything, ``extra`` aggregates too, so Spark aggregates partially before the
     shuffle and a hot company costs no more than one row per task.
     """
     s = F.col(sentiment_col)
@@ -34,8 +34,8 @@ def daily_measures(scored: DataFrame, sentiment_col: str = "sentiment",
                     .cast("bigint").alias(f"{name}_urls"))
     if with_urls:
         aggs.append(F.coalesce(F.sum("n_urls"), F.lit(0)).cast("bigint").alias("urls"))
-    out = scored.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, *MEASURES, *(["urls"] if with_urls else []))
+    out = scored.groupBy(*keys).agg(*aggs, *extra)
+    return out.select(*keys, *MEASURES, *out.columns[len(keys) + len(MEASURES):])
 
 
 def measure_columns(prefix: str = "") -> list[Column]:

@@ -107,3 +107,38 @@ def score_models(features: DataFrame, models: DataFrame) -> DataFrame:
     data = features.select("company_id", "day", *FEATURES)
     return (data.groupBy("company_id").cogroup(models.groupBy("company_id"))
             .applyInPandas(_score_group, SCORE_SCHEMA))
+
+
+BACKTEST_SCHEMA = ("company_id string, month date, method string, n_train bigint, n_test bigint, hits bigint, "
+                   "hit_rate double, always_up_rate double")
+
+
+def _backtest_group(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values("day", ignore_index=True)
+    months = pd.to_datetime(rows["day"]).dt.to_period("M")
+    x, y = rows[FEATURES].to_numpy(dtype=float), rows["label"].to_numpy(dtype=float)
+    weights, alpha, out = None, np.zeros(0), []
+    for month in months.unique():
+        test = np.flatnonzero(months == month)
+        n = int(test[0])  # all earlier rows
+        hits = dict.fromkeys(METHOD_ORDER)
+        if len(np.unique(y[:n])) == 2:
+            weights = solvers.fit_logistic(x[:n], y[:n], start=weights)
+            margins, alpha = solvers.fit_svm_from(x[:n], y[:n], alpha)
+            guesses = (x[test] @ weights > 0, x[test] @ margins >= 0,
+                       solvers.tree_prob(solvers.fit_tree(x[:n], y[:n]), x[test]) > 0.5)
+            hits = {m: int((g == y[test]).sum()) for m, g in zip(METHOD_ORDER, guesses, strict=True)}
+        out += [(rows["company_id"].iloc[0], month.start_time.date(), m, n, len(test), h,
+                 None if h is None else h / len(test), y[test].mean()) for m, h in hits.items()]
+    frame = pd.DataFrame(out, columns=[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")])
+    return frame.astype({"hits": "Int64"})
+
+
+def backtest(rows: DataFrame) -> DataFrame:
+    """Each company's months judged by models that were fitted on the company's earlier rows alone.
+
+    The training rows grow month by month, and each month's fits begin at the solutions of the month
+    before. Hits are NULL where the earlier rows are missing or have a single label.
+    """
+    data = rows.select("company_id", "day", "label", *FEATURES)
+    return data.groupBy("company_id").applyInPandas(_backtest_group, BACKTEST_SCHEMA)

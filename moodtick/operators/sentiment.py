@@ -140,3 +140,40 @@ class SentimentModel:
             F.col("key").alias("_key"), sentiment_code(F.col("category")).alias(out_col))
         keyed = df.withColumn("_key", text_key(F.col(text_col)))
         return keyed.join(best, "_key", "left").drop("_key")
+
+    def register(self, function: str = "sentiment") -> None:
+        """Make this model a SQL function from a text to its sentiment code, for this session.
+
+        The log probabilities become one value in a session variable: a list of small buckets, in
+        which the hash of a gram tells the bucket. The function is a single expression over it, so a
+        query scores just the rows that it selects, in place, with the same codes as ``classify``.
+        """
+        spark, cats = self.gram_lp.sparkSession, self.categories
+        entries = self.gram_lp.select("gram", F.array(*[f"g_{c}" for c in cats]).alias("lp")).union(
+            self.ctx_lp.select("ctx", F.array(*[f"u_{c}" for c in cats])))
+        buckets = max(1, entries.count())
+        held = entries.groupBy(F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("id")).agg(
+            F.collect_list(F.struct("gram", "lp")).alias("entries"))
+        table = spark.range(buckets).join(held, "id", "left").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("id", "entries"))), lambda b: b["entries"]).alias("model"))
+        table.createOrReplaceTempView(f"{function}_model_source")
+        spark.sql(f"DECLARE OR REPLACE VARIABLE {function}_model ARRAY<ARRAY<STRUCT<gram: STRING, lp: ARRAY<BIGINT>>>>")
+        spark.sql(f"SET VAR {function}_model = (SELECT model FROM {function}_model_source)")
+        spark.catalog.dropTempView(f"{function}_model_source")
+
+        def found(key: str) -> str:
+            return (f"get(filter(get({function}_model, CAST(pmod(xxhash64({key}), {buckets}) AS INT)), "
+                    f"e -> e.gram = {key}), 0).lp")
+
+        prior = ", ".join(f"{self.prior[c]}L" for c in cats)
+        unseen = ", ".join(f"{self.unseen}L" for _ in cats)
+        codes = ", ".join({"pos": "1", "neg": "-1"}.get(c, "0") for c in cats)
+        grams_of = (f"transform(sequence(1, greatest(1, length(t) - {self.n - 1})), i -> substring(t, i, {self.n}))")
+        spark.sql(f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION {function}(t STRING) RETURNS INT RETURN
+            aggregate(
+              filter({grams_of}, g -> length(g) = {self.n}), array({prior}),
+              (total, g) -> zip_with(total, coalesce({found("g")}, {found(f"substring(g, 1, {self.n - 1})")},
+                                                     array({unseen})), (a, b) -> a + b),
+              total -> get(array({codes}), CAST(array_position(total, array_max(total)) AS INT) - 1))
+        """)

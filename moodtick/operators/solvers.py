@@ -25,11 +25,14 @@ def _scale(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 100,
-                 tol: float = 1e-12) -> np.ndarray:
-    """Coefficients maximising the Bernoulli log-likelihood of ``y`` given ``x @ w``."""
+                 tol: float = 1e-12, start: np.ndarray | None = None) -> np.ndarray:
+    """Coefficients maximising the Bernoulli log-likelihood of ``y`` given ``x @ w``.
+
+    ``start`` is a solution for similar rows, from which fewer steps are needed.
+    """
     s = _scale(x)
     z = x / s
-    w = np.zeros(z.shape[1])
+    w = np.zeros(z.shape[1]) if start is None else start * s
 
     def loglik(v):
         m = z @ v
@@ -60,6 +63,16 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 100,
 
 def fit_svm(x: np.ndarray, y: np.ndarray, reg: float = 0.01, max_iter: int = 100) -> np.ndarray:
     """Weights minimising mean hinge loss + reg/2 |w|^2 (labels 0/1 mapped to -1/+1)."""
+    return fit_svm_from(x, y, np.zeros(0), reg, max_iter)[0]
+
+
+def fit_svm_from(x: np.ndarray, y: np.ndarray, alpha: np.ndarray, reg: float = 0.01,
+                 max_iter: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """Weights as ``fit_svm`` and the dual value of each row.
+
+    ``alpha`` holds the dual values of an earlier fit on the first rows of ``x``, where this one
+    begins; rows beyond them begin at 0.
+    """
     sd = x.std(axis=0)
     sd[sd == 0] = 1.0
     z = x / sd
@@ -67,8 +80,8 @@ def fit_svm(x: np.ndarray, y: np.ndarray, reg: float = 0.01, max_iter: int = 100
     yy = np.where(y > 0, 1.0, -1.0)
     c = 1.0 / (reg * n)
     q = np.einsum("ij,ij->i", z, z)
-    alpha = np.zeros(n)
-    w = np.zeros(z.shape[1])
+    alpha = np.pad(np.minimum(alpha, c), (0, n - len(alpha)))
+    w = (alpha * yy) @ z
     for _ in range(max_iter):
         biggest = 0.0
         for i in range(n):
@@ -83,7 +96,7 @@ def fit_svm(x: np.ndarray, y: np.ndarray, reg: float = 0.01, max_iter: int = 100
                 biggest = max(biggest, abs(delta))
         if biggest < 1e-9:
             break
-    return w / sd
+    return w / sd, alpha
 
 
 def _thresholds(col: np.ndarray, max_bins: int) -> np.ndarray:

@@ -174,3 +174,14 @@ def predict_from_classified_posts(spark: SparkSession, root: str, day: str = "20
     train_models(spark, root, base, daily, dt.date.fromisoformat(day)).write.parquet(f"{base}/report")
     predictions = predict_days(spark, root, day, day, base, daily)
     return serving_features(spark, root, day, day, daily).join(predictions, ["company_id", "day"], "left")
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """How well the three methods would have done: every month predicted from earlier sessions only.
+
+    Features come from the daily sentiment of the trained classifier. One row per company, month and
+    method with the sizes of both row sets, the hits, and the share of up days for comparison.
+    """
+    base = base or run_folder(spark, "backtest")
+    training_set(spark, root, model_daily_sentiment(spark, root, f"{base}/sentiment")).write.parquet(f"{base}/features")
+    return d.backtest(spark.read.parquet(f"{base}/features"))

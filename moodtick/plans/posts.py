@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.functions.dates import utc_midnight
-from moodtick.functions.measures import standin_sentiment, url_count
+from moodtick.functions.dates import post_instant, utc_day, utc_midnight
+from moodtick.functions.measures import reach_weight, standin_sentiment, url_count
 from moodtick.operators.daily import daily_measures
 from moodtick.operators.routing import route_posts as route
 from moodtick.sources.posts import flatten_posts as flatten
@@ -49,24 +49,19 @@ def routed_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily measures with posts assigned by keyword routing instead of landing feed.
 
     Each id is reduced to its first delivery (earliest ``landed_at``, then feed;
-    remaining ties go to the smallest creation text, language, text, friend,
-    follower and link counts, NULL first, so the choice is deterministic), which
+    remaining ties go to the smallest creation text, language, friend, follower
+    and link counts, NULL first, so equal choices have equal measures), which
     is flattened and counted once per company its id routes to. The reduction is
-    a grouped ``min_by`` (partial aggregation absorbs repeated ids).
+    a grouped ``min`` (partial aggregation absorbs repeated ids).
     """
     posts = load(spark, root, "posts")
-    slim = posts.select(
-        "id", "landed_at", "feed", "created_at", "lang", "text",
-        F.struct(F.col("user.friends_count").alias("friends_count"),
-                 F.col("user.followers_count").alias("followers_count")).alias("user"),
-        F.struct(F.col("entities.urls").alias("urls")).alias("entities"))
-    order = F.struct("landed_at", "feed", "created_at", "lang", "text",
-                     F.col("user.friends_count"), F.col("user.followers_count"),
-                     url_count(F.col("entities.urls"), -1))
-    payload = F.struct("landed_at", "feed", "created_at", "lang", "user", "entities")
-    first = (slim.groupBy("id").agg(F.min_by(payload, order).alias("p"))
-             .select("id", "p.*", F.lit(None).cast("string").alias("text")))
-    flat = flatten(first).drop("company_id", "text")
+    delivery = F.struct("landed_at", "feed", "created_at", "lang", F.col("user.friends_count"),
+                        F.col("user.followers_count"), url_count(F.col("entities.urls")).alias("n_urls"))
+    first = posts.groupBy("id").agg(F.min(delivery).alias("p")).select("id", "p.*")
+    flat = (first.where(F.col("lang") == "en").withColumn("ts", post_instant(F.col("created_at")))
+            .where(F.col("ts").isNotNull())
+            .select("id", utc_day(F.col("ts")).alias("day"), "n_urls",
+                    reach_weight(F.col("friends_count"), F.col("followers_count")).alias("weight")))
     routes = route(posts.select("id", "text"), load(spark, root, "companies"))
     scored = (flat.join(routes, "id")
               .withColumn("sentiment", standin_sentiment(F.col("id"))))
@@ -97,3 +92,29 @@ def newest_sentiment_days(spark: SparkSession, root: str, k: int = 3) -> DataFra
     return newest_records(daily_sentiment_by_feed(spark, root), k, cols=[
         "day", "total", "positive", "neutral", "negative", "positive_urls", "neutral_urls",
         "negative_urls"]).withColumnRenamed("records", "days")
+
+
+def screen_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Which tracked companies suit prediction from posts: volume, language and spread of authors.
+
+    Per company of the feed: distinct posts, days with English posts, share of English posts, authors,
+    and the share of the most active author. Everything is counted in two levels, first by post or by
+    author and then by company, so a busy company or author is added up before it is shuffled.
+    """
+    posts = load(spark, root, "posts").select(
+        F.upper("feed").alias("company_id"), "id", F.col("user.screen_name").alias("author"), "lang")
+    by_post = posts.groupBy("company_id", "id").agg(F.count_if(F.col("lang") == "en").alias("english"))
+    volume = by_post.groupBy("company_id").agg(
+        F.count("*").alias("posts"), F.count_if(F.col("english") > 0).alias("english"))
+    by_author = (posts.where(F.col("author").isNotNull()).select("company_id", "author", "id").distinct()
+                 .groupBy("company_id", "author").agg(F.count("*").alias("n")))
+    authors = by_author.groupBy("company_id").agg(F.count("*").alias("authors"), F.max("n").alias("top"))
+    days = (flatten(load(spark, root, "posts")).select("company_id", "day").distinct()
+            .groupBy("company_id").agg(F.count("*").alias("post_days")))
+    found = load(spark, root, "companies").select("company_id")
+    for part in (volume, authors, days):
+        found = found.join(part, "company_id", "left")
+    found = found.na.fill(0)
+    share = {c: F.try_divide(c, "posts").cast("double") for c in ("english", "top")}
+    return found.select("company_id", "posts", "post_days", share["english"].alias("english_share"), "authors",
+                        share["top"].alias("top_author_share"))

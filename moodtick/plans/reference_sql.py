@@ -296,9 +296,9 @@ first_delivery AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id
-      ORDER BY landed_at, feed, created_at NULLS FIRST, lang NULLS FIRST, text NULLS FIRST,
+      ORDER BY landed_at, feed, created_at NULLS FIRST, lang NULLS FIRST,
                "user".friends_count NULLS FIRST, "user".followers_count NULLS FIRST,
-               coalesce(len(entities.urls), -1)) AS rn
+               coalesce(len(entities.urls), 0)) AS rn
     FROM posts)
   WHERE rn = 1
 ),
@@ -536,3 +536,38 @@ scored AS (
   SELECT *, """ + _STANDIN + """ AS s FROM judged
   WHERE newest_before IS NULL OR ts >= newest_before - INTERVAL 7 DAY
 )""" + _DAILY_SELECT.format(source="scored"))
+
+
+SCREEN_COMPANIES_SQL = ("WITH " + _FLAT.format(missing=0) + """,
+feeds AS (SELECT upper(feed) AS company_id, id, lang, "user".screen_name AS author FROM posts),
+volume AS (
+  SELECT company_id, count(DISTINCT id) AS posts, count(DISTINCT author) AS authors,
+         count(DISTINCT CASE WHEN lang = 'en' THEN id END) AS english
+  FROM feeds GROUP BY company_id
+),
+top_authors AS (
+  SELECT company_id, max(n) AS top
+  FROM (SELECT company_id, author, count(DISTINCT id) AS n FROM feeds WHERE author IS NOT NULL GROUP BY ALL)
+  GROUP BY company_id
+),
+post_days AS (SELECT company_id, count(DISTINCT day) AS post_days FROM flat GROUP BY company_id)
+SELECT company_id, coalesce(posts, 0) AS posts, coalesce(post_days, 0) AS post_days,
+       english / posts AS english_share, coalesce(authors, 0) AS authors,
+       CASE WHEN posts > 0 THEN coalesce(top, 0) / posts END AS top_author_share
+FROM companies LEFT JOIN volume USING (company_id) LEFT JOIN top_authors USING (company_id)
+LEFT JOIN post_days USING (company_id)""")
+
+# Daily rows of all days that the valid landed lines touch, after these were added to the posts.
+LOAD_LANDED_POSTS_SQL = (STREAM_DAILY_SENTIMENT_SQL[:STREAM_DAILY_SENTIMENT_SQL.index("judged AS (")]
+                         + _FLAT.format(missing=0) + """,
+scored AS (
+  SELECT *, """ + _STANDIN + """ AS s
+  FROM (SELECT company_id, id, day, n_urls, weight, true AS landed FROM stream_posts
+        UNION ALL SELECT company_id, id, day, n_urls, weight, false FROM flat)
+  WHERE day IN (SELECT day FROM stream_posts)
+)""" + _DAILY_SELECT.format(source="scored").replace(
+    "\nFROM scored", ",\n       count(*) FILTER (landed) AS landed\nFROM scored"))
+
+# Company-days of the stream whose end lies the lateness allowance before the newest event time.
+SETTLED_DAILY_SENTIMENT_SQL = (STREAM_DAILY_SENTIMENT_SQL + """
+HAVING CAST(day AS TIMESTAMP) + INTERVAL 8 DAY <= (SELECT max(ts) FROM stream_posts)""")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from moodtick.operators.daily import daily_measures
 from moodtick.operators.sentiment import (SentimentModel, clean_category, fit_sentiment_model,
                                           text_key)
 from moodtick.operators.split import hash_bucket
+from moodtick.plans.archive import landed_archive
 from moodtick.session import run_folder
+from moodtick.sources.archive import read_archive
+from moodtick.sources.days import replace_days, stored_days
 from moodtick.sources.posts import flatten_posts
-from moodtick.sources.store import replace_partitions
 from moodtick.tables import load
 
 SCORED_COLUMNS = ["company_id", "id", "ts", "day", "followers", "friends", "sentiment", "n_urls"]
@@ -39,8 +42,7 @@ def scored_with_model(spark: SparkSession, root: str, keep_weight: bool = False)
 def score_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Classify English archived posts and write the scored-post table by day."""
     path = out or f"{run_folder(spark, 'scored')}/scored_posts"
-    replace_partitions(scored_with_model(spark, root), path, spread=["id"])
-    return spark.read.parquet(path).select(*SCORED_COLUMNS)
+    return replace_days(scored_with_model(spark, root), path)
 
 
 def model_daily_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -49,13 +51,7 @@ def model_daily_sentiment(spark: SparkSession, root: str, out: str | None = None
     Writes the scored posts (with weight) and the daily table, both by day.
     """
     base = out or run_folder(spark, "model_daily")
-    replace_partitions(scored_with_model(spark, root, keep_weight=True), f"{base}/scored_posts",
-                       spread=["id"])
-    scored = spark.read.parquet(f"{base}/scored_posts")
-    replace_partitions(daily_measures(scored, with_urls=True), f"{base}/daily_sentiment")
-    return spark.read.parquet(f"{base}/daily_sentiment").select(
-        "company_id", "day", "total", "positive", "neutral", "negative",
-        "positive_urls", "neutral_urls", "negative_urls", "urls")
+    return aggregate_days(scored_with_model(spark, root, keep_weight=True), base, with_urls=True)
 
 
 def standin_scored_posts(posts: DataFrame) -> DataFrame:
@@ -64,67 +60,49 @@ def standin_scored_posts(posts: DataFrame) -> DataFrame:
             .select(*SCORED_COLUMNS, "weight"))
 
 
-def aggregate_days(scored: DataFrame, base: str) -> DataFrame:
-    """Replace the days present in ``scored`` in both stored tables below ``base``.
+def aggregate_days(scored: DataFrame, base: str, covers: Callable[[dt.date], bool] = lambda day: True,
+                   with_urls: bool = False) -> DataFrame:
+    """Replace the days that ``covers`` accepts in both stored tables below ``base``.
 
-    Both tables are partitioned by day and only the given days are overwritten,
-    so reruns leave one set of rows per day and other days are never touched.
+    ``scored`` holds all scored posts of these days. It is read once: the daily measures are summed
+    up from the stored posts. A covered day without posts has no rows afterwards, reruns leave one
+    set of rows per day, and other days are never touched. Returns the whole daily table.
     """
-    replace_partitions(scored, f"{base}/scored_posts", spread=["id"])
-    days = scored.select("day").distinct()
-    stored = read_like(scored, f"{base}/scored_posts").join(days, "day", "left_semi")
-    measures = daily_measures(stored)
-    replace_partitions(measures, f"{base}/daily_sentiment")
-    return read_like(measures, f"{base}/daily_sentiment")
-
-
-def read_like(df: DataFrame, path: str) -> DataFrame:
-    """A stored table with the columns of ``df``; a table without rows has no files to infer from."""
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = replace_days(scored, f"{base}/scored_posts", covers)
+    renewed = [day for day in stored_days(scored.sparkSession, f"{base}/scored_posts") if covers(day)]
+    measures = daily_measures(stored.where(F.col("day").isin(renewed)), with_urls=with_urls)
+    return replace_days(measures, f"{base}/daily_sentiment", covers)
 
 
 def aggregate_day(spark: SparkSession, root: str, day: str = "2026-08-27",
                   out: str | None = None) -> DataFrame:
     """Daily run for one day: score that day's English posts (planted sentiment) and
-    replace the day in the scored-post and daily aggregate tables."""
+    replace the day in the scored-post and daily aggregate tables.
+
+    The raw posts come from the archive below ``out``, made from the landed posts on first use; it is
+    stored by day, so only the files of that day are read."""
     base = out or run_folder(spark, "daily")
     d = dt.date.fromisoformat(day)
-    scored = standin_scored_posts(load(spark, root, "posts")).where(F.col("day") == F.lit(d))
-    return (aggregate_days(scored, base).where(F.col("day") == F.lit(d))
-            .select("company_id", "day", "total", "positive", "neutral", "negative",
-                    "positive_urls", "neutral_urls", "negative_urls"))
+    posts = read_archive(spark, landed_archive(spark, root, base)).where(F.col("day") == F.lit(d))
+    return aggregate_days(standin_scored_posts(posts), base, lambda x: x == d).where(F.col("day") == F.lit(d))
 
 
 def backfill_sentiment(spark: SparkSession, root: str, cutoff: str = "2026-08-24",
                        out: str | None = None) -> DataFrame:
     """One-off backfill: score the whole raw archive before ``cutoff`` and create both
-    tables. The raw archive is only read."""
+    tables. The raw archive is only read, and only once."""
     base = out or run_folder(spark, "backfill")
     c = dt.date.fromisoformat(cutoff)
     scored = standin_scored_posts(load(spark, root, "posts")).where(F.col("day") < F.lit(c))
-    return aggregate_days(scored, base).select(
-        "company_id", "day", "total", "positive", "neutral", "negative",
-        "positive_urls", "neutral_urls", "negative_urls")
+    return aggregate_days(scored, base, lambda day: day < c)
 
 
 def register_sentiment_sql(spark: SparkSession, posts: DataFrame, model: SentimentModel,
                            view: str = "posts_flat", function: str = "sentiment") -> None:
-    """Expose flattened posts as a temporary view and ``sentiment(text)`` as a
-    temporary SQL function, for this session only.
-
-    The function reads the classifier's codes for the texts of the view from a
-    temporary view computed by the distributed classifier; Spark rewrites the
-    call into a join, so no Python runs per row.
-    """
-    flat = flatten_posts(posts)
-    flat.createOrReplaceTempView(view)
-    codes = model.classify(flat.select("text").distinct(), out_col="code")
-    codes.select(F.coalesce("text", F.lit("")).alias("text"), "code") \
-        .createOrReplaceTempView(f"{view}_sentiment")
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {function}(t STRING) RETURNS INT
-        RETURN (SELECT max(s.code) FROM {view}_sentiment s WHERE s.text = coalesce(t, ''))
-    """)
+    """Expose flattened posts as a temporary view and ``sentiment(text)`` as a temporary SQL
+    function, for this session only. The function classifies any text, from the view or not."""
+    flatten_posts(posts).createOrReplaceTempView(view)
+    model.register(function)
 
 
 # The analysts' daily aggregate over the registered view and function.

@@ -14,26 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _versions(spark: SparkSession, root: str) -> dict[int, bool]:
-    """The table's version numbers, and whether each was completed."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+def folder_names(spark: SparkSession, root: str, prefix: str, completed: bool = False) -> list[str]:
+    """Names of the folders in ``root`` that start with ``prefix``; ``completed`` ones hold a whole write."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(root)
     store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not store.exists(folder):
-        return {}
-    names = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("v=")]
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return {int(p.getName()[2:]): store.exists(done(p, "_SUCCESS")) for p in names}
+        return []
+    found = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith(prefix)]
+    return [p.getName() for p in found if not completed or store.exists(new_path(p, "_SUCCESS"))]
 
 
 def read_keyed(spark: SparkSession, root: str) -> DataFrame | None:
     """The version in force of a keyed table, or None when it was never written."""
-    done = [n for n, completed in _versions(spark, root).items() if completed]
+    done = [int(name[2:]) for name in folder_names(spark, root, "v=", completed=True)]
     return spark.read.parquet(f"{root}/v={max(done)}") if done else None
 
 
 def write_keyed(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the next version of a keyed table and put it in force."""
-    path = f"{root}/v={max(_versions(spark, root), default=0) + 1}"
+    path = f"{root}/v={1 + max((int(name[2:]) for name in folder_names(spark, root, 'v=')), default=0)}"
     df.write.parquet(path)
     return spark.read.parquet(path)
 

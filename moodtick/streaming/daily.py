@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -13,6 +15,8 @@ from moodtick.sources.posts import flatten_posts, parse_post_lines
 from moodtick.streaming.source import batch_path, landing_stream, run_to_end
 
 LATENESS_DAYS = 7
+# One day in microseconds.
+DAY = 86_400_000_000
 
 
 def stream_posts(lines: DataFrame) -> DataFrame:
@@ -21,55 +25,105 @@ def stream_posts(lines: DataFrame) -> DataFrame:
     return flatten_posts(parsed, keep=("file_name", "line_no", "landed_at"))
 
 
-def _max_before(spark: SparkSession, state: str, batch_id: int):
-    """Greatest event time (epoch microseconds) of all earlier batches, or None."""
+@dataclass(frozen=True)
+class Seen:
+    """Greatest event times (epoch microseconds) of the posts read so far.
+
+    ``last`` is the newest landing instant and ``there`` the greatest event time of posts that landed
+    at it; ``before`` is that of all posts that landed earlier. The next batch may hold more posts of
+    the same instant, which is why the two are kept apart.
+    """
+
+    before: int | None = None
+    last: int | None = None
+    there: int | None = None
+
+    @property
+    def newest(self) -> int | None:
+        return max((t for t in (self.before, self.there) if t is not None), default=None)
+
+
+def _seen_before(spark: SparkSession, state: str, batch_id: int) -> Seen:
+    """What all batches before this one have seen: the state that the batch before it left."""
     try:
         row = (spark.read.parquet(state).where(F.col("batch_id") < batch_id)
-               .agg(F.max("max_us").alias("m")).first())
+               .orderBy(F.desc("batch_id")).select("before", "last", "there").first())
     except AnalysisException:
-        return None
-    return None if row is None else row["m"]
+        return Seen()
+    return Seen(*row) if row else Seen()
+
+
+def _instants(posts: DataFrame, seen: Seen) -> DataFrame:
+    """Greatest event time of each landing instant, together with the last one of earlier batches."""
+    own = posts.select(F.unix_micros("landed_at").alias("instant"), F.unix_micros("ts").alias("ts"))
+    earlier = posts.sparkSession.createDataFrame([(seen.last, seen.there)] if seen.last is not None else [],
+                                                 "instant long, ts long")
+    return (own.union(earlier).groupBy("instant").agg(F.max("ts").alias("newest"))
+            .withColumn("minute", F.floor(F.col("instant") / 60_000_000)))
 
 
-def keep_on_time(posts: DataFrame, earlier_max_us: int | None,
-                 lateness_days: int = LATENESS_DAYS) -> DataFrame:
+def keep_on_time(posts: DataFrame, seen: Seen, lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Drop a post when its ``ts`` is more than the allowance before the greatest
     ``ts`` of all posts that landed strictly earlier.
 
-    Within the batch, the running maximum is taken over the batch's distinct
-    landing instants (one row each, ordered, bounded by the trigger size);
-    ``earlier_max_us`` carries the maximum of earlier batches, which landed
-    before every row of this one.
+    The running maximum over landing instants is taken in two levels: over the minutes that a batch
+    spans, of which there are few, and then within each minute by tasks of their own.
     """
-    per_instant = posts.groupBy("landed_at").agg(F.max("ts").alias("_m"))
-    w = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
-    running = per_instant.select("landed_at", F.max("_m").over(w).alias("_before"))
-    bound = running
-    if earlier_max_us is not None:
-        bound = running.withColumn(
-            "_before", F.greatest(F.col("_before"), F.timestamp_micros(F.lit(earlier_max_us))))
-    limit = F.col("_before") - F.expr(f"INTERVAL {lateness_days} DAYS")
-    return (posts.join(bound, "landed_at", "left")
-            .where(F.col("_before").isNull() | (F.col("ts") >= limit))
-            .drop("_before"))
+    instants = _instants(posts, seen)
+    minutes = instants.groupBy("minute").agg(F.max("newest").alias("newest")).orderBy("minute").collect()
+    starts, newest = [], seen.before
+    for r in minutes:
+        starts.append((r.minute, newest))
+        newest = r.newest if newest is None else max(newest, r.newest)
+    starts = F.broadcast(posts.sparkSession.createDataFrame(starts, "minute long, start long"))
+    earlier = Window.partitionBy("minute").orderBy("instant").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = instants.join(starts, "minute").select("instant", F.greatest(
+        "start", F.max("newest").over(earlier)).alias("bound"))
+    keyed = posts.withColumn("instant", F.unix_micros("landed_at"))
+    late = F.unix_micros("ts") < F.col("bound") - lateness_days * DAY
+    return (keyed.join(bounds, "instant").where(F.col("bound").isNull() | ~late)
+            .select(*[keyed[c] for c in posts.columns]))
+
+
+def _seen_after(posts: DataFrame, seen: Seen) -> Seen:
+    instants = _instants(posts, seen)
+    last = instants.agg(F.max("instant")).first()[0]
+    if last is None:
+        return seen
+    at = F.col("instant") == last
+    row = instants.agg(F.max(F.when(~at, F.col("newest"))), F.max(F.when(at, F.col("newest")))).first()
+    return Seen(max((t for t in (seen.before, row[0]) if t is not None), default=None), last, row[1])
+
+
+def _last_settled(newest: int | None, lateness_days: int) -> int | None:
+    """The last day (since 1970) that posts on time can no longer belong to."""
+    return None if newest is None else newest // DAY - 1 - lateness_days
 
 
 def daily_batch(out: str, lateness_days: int):
+    """The per-batch handler: partial measures, what was seen, and the rows that are settled now."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         posts = stream_posts(batch).persist()
-        before = _max_before(spark, f"{out}/state", batch_id)
-        kept = keep_on_time(posts, before, lateness_days)
+        seen = _seen_before(spark, f"{out}/state", batch_id)
+        kept = keep_on_time(posts, seen, lateness_days)
         partial = daily_measures(kept.withColumn("sentiment", standin_sentiment(F.col("id"))))
         partial.write.mode("overwrite").parquet(batch_path(f"{out}/partials", batch_id))
-        (posts.agg(F.unix_micros(F.max("ts")).alias("max_us"))
-         .withColumn("max_us", F.greatest("max_us", F.lit(before).cast("bigint")))
-         .write.mode("overwrite").parquet(batch_path(f"{out}/state", batch_id)))
+        now = _seen_after(posts, seen)
         posts.unpersist()
+        first, last = (_last_settled(s.newest, lateness_days) for s in (seen, now))
+        if last is not None and first != last:
+            day = F.unix_date("day")
+            fresh = (spark.read.parquet(f"{out}/partials").where(F.col("batch_id") <= batch_id)
+                     .where((day <= last) & (day > first if first is not None else F.lit(True))))
+            combine_partials(fresh).write.mode("overwrite").parquet(batch_path(f"{out}/settled", batch_id))
+        # the state comes last: a batch that is run again starts from what the one before it left
+        spark.createDataFrame([(now.before, now.last, now.there)], "before long, last long, there long") \
+            .write.mode("overwrite").parquet(batch_path(f"{out}/state", batch_id))
     return handle
 
 
-def run_daily_sentiment(spark: SparkSession, landing: str, out: str, max_files: int = 4,
+def run_daily_sentiment(spark: SparkSession, landing: str | DataFrame, out: str, max_files: int = 4,
                         lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Consume what has landed and return the final per company-day measures of the
     posts kept under the lateness allowance (planted sentiment).
@@ -90,14 +144,15 @@ def combine_partials(partials: DataFrame) -> DataFrame:
         "company_id", "day", *MEASURES)
 
 
-def settled_daily_sentiment(spark: SparkSession, out: str,
-                            lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """The final rows a consumer may publish now: company-days whose window end plus
-    the lateness allowance lies at or before the newest event time seen, so no
-    later post can still change them."""
-    newest = spark.read.parquet(f"{out}/state").agg(F.max("max_us").alias("m")).first()["m"]
-    final = combine_partials(spark.read.parquet(f"{out}/partials"))
-    if newest is None:
-        return final.limit(0)
-    window_end = F.unix_date(F.col("day")).cast("bigint") + 1 + lateness_days
-    return final.where(window_end * 86_400_000_000 <= F.lit(newest))
+def settled_daily_sentiment(spark: SparkSession, out: str) -> DataFrame:
+    """The company-days that ``run_daily_sentiment`` has published as final, while it runs or after.
+
+    A day is published with the batch whose event times pass its end by the lateness allowance: once,
+    across restarts too, and never revised. A post that lands in the same instant as the one that
+    settled its day, but in a later batch, comes too late for it.
+    """
+    schema = spark.read.parquet(f"{out}/partials").drop("batch_id").schema
+    try:
+        return spark.read.schema(schema).parquet(f"{out}/settled").select(*schema.names)
+    except AnalysisException:  # no day is settled yet
+        return spark.createDataFrame([], schema)

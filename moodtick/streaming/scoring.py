@@ -14,12 +14,14 @@ SCORED_COLUMNS = ["file_name", "line_no", "company_id", "id", "ts", "day", "foll
 
 def scoring_batch(model: SentimentModel, out: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = model.classify(stream_posts(batch)).select(*SCORED_COLUMNS)
+        posts = stream_posts(batch).persist()
+        scored = model.classify(posts).select(*SCORED_COLUMNS)
         scored.write.mode("overwrite").parquet(batch_path(f"{out}/scored", batch_id))
+        posts.unpersist()
     return handle
 
 
-def run_scoring(spark: SparkSession, landing: str, model: SentimentModel, out: str,
+def run_scoring(spark: SparkSession, landing: str | DataFrame, model: SentimentModel, out: str,
                 max_files: int = 4) -> DataFrame:
     """Consume what has landed and return every scored post written so far."""
     run_to_end(landing_stream(spark, landing, max_files), scoring_batch(model, out),

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 LANDING_SCHEMA = "file_name string, line_no int, landed_at timestamp, value string"
 
 
-def landing_stream(spark: SparkSession, landing: str, max_files: int = 4) -> DataFrame:
+def landing_stream(spark: SparkSession, landing: str | DataFrame, max_files: int = 4) -> DataFrame:
     """Stream the landing folder, ``max_files`` landing-log files per micro-batch,
-    oldest first, so batches arrive in landing order."""
+    oldest first, so batches arrive in landing order. A stream of lines is taken as it is;
+    ``sources.landing.landed_lines`` makes one from raw JSON files."""
+    if isinstance(landing, DataFrame):
+        return landing
     return (spark.readStream.schema(LANDING_SCHEMA)
             .option("maxFilesPerTrigger", max_files)
             .option("latestFirst", "false")

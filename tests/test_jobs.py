@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from moodtick.plans import models, reports
 from moodtick.plans.sentiment import aggregate_days, standin_scored_posts
+from moodtick.sources.days import read_days
 from moodtick.sources.predictions import current_predictions
 from moodtick.sources.quotes import current_quotes
 from moodtick.sources.store import read_keyed
@@ -24,10 +25,10 @@ def test_day_by_day_equals_backfill_and_rerun(spark, data_dir, scratch):
     picked = scored.where(F.col("day").isin(days))
     backfill = aggregate_days(picked, f"{scratch}/backfill")
     for day in days + days[:2]:
-        aggregate_days(scored.where(F.col("day") == F.lit(day)), f"{scratch}/daily")
-    daily = spark.read.parquet(f"{scratch}/daily/daily_sentiment")
+        aggregate_days(scored.where(F.col("day") == F.lit(day)), f"{scratch}/daily", day.__eq__)
+    daily = read_days(spark, f"{scratch}/daily/daily_sentiment", backfill.schema)
     assert _rows(daily) == _rows(backfill)
-    stored = spark.read.parquet(f"{scratch}/daily/scored_posts")
+    stored = read_days(spark, f"{scratch}/daily/scored_posts", picked.schema)
     assert stored.count() == picked.count()
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from moodtick.plans import (companies, features, posts, quotes, reference_sql as r, reports,
+from moodtick.plans import (archive, companies, features, posts, quotes, reference_sql as r, reports,
                             sentiment)
 from tests.helpers import duck, sorted_rows
 
@@ -47,6 +47,8 @@ CASES = {
     "aggregate_day": (sentiment.aggregate_day, r.AGGREGATE_DAY_SQL),
     "backfill_sentiment": (sentiment.backfill_sentiment, r.BACKFILL_SENTIMENT_SQL),
     "late_posts_missed": (posts.late_posts_missed, r.LATE_POSTS_MISSED_SQL),
+    "screen_companies": (posts.screen_companies, r.SCREEN_COMPANIES_SQL),
+    "load_landed_posts": (archive.load_landed_posts, r.LOAD_LANDED_POSTS_SQL),
     "sentiment_change_correlation": (features.sentiment_change_correlation,
                                      r.SENTIMENT_CHANGE_CORRELATION_SQL),
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodtick.operators.daily import daily_measures
 from moodtick.functions.measures import standin_sentiment
-from moodtick.streaming.daily import keep_on_time, run_daily_sentiment, stream_posts
+from moodtick.streaming.daily import Seen, keep_on_time, run_daily_sentiment, stream_posts
 from moodtick.streaming.intake import routed_lines, run_intake
 from tests.helpers import sorted_rows
 
@@ -97,8 +97,8 @@ def test_keep_on_time_uses_earlier_batches(spark):
     lines = _lines(spark)
     posts = stream_posts(lines)
     far_future = int(dt.datetime(2026, 9, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    assert keep_on_time(posts, far_future).count() == 0
-    assert keep_on_time(posts, None).count() == len(_brute_force_kept(posts.collect()))
+    assert keep_on_time(posts, Seen(far_future)).count() == 0
+    assert keep_on_time(posts, Seen()).count() == len(_brute_force_kept(posts.collect()))
 
 
 def test_intake_quarantines_corrupt_lines(spark, scratch):
