@@ -47,10 +47,15 @@ def margin_direction(margin: Column) -> Column:
 def number_text(x: Column) -> Column:
     """A double as its shortest round-tripping decimal text (``-0.9``, ``1.77``, ``0.0``)."""
     text = x.cast("string")
-    # large and small numbers come with an exponent; a decimal spells the same digits out
-    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", "")
-    spelled = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(text.contains("E"), spelled).otherwise(text)
+    # large and small numbers come with an exponent: their point is moved, digit by digit
+    digits = F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)E", 1), r"\.0$|\.", "")
+    places = F.when(text.contains("E"), F.substring_index(text, "E", -1).cast("int")).otherwise(0)
+    missing = places + 1 - F.length(digits)
+    large = F.when(missing >= 0, F.concat(digits, F.repeat(F.lit("0"), missing), F.lit(".0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), places + 1), F.lit("."), F.substring(digits, places + 2, F.length(digits))))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(text.contains("E"), F.concat(sign, F.when(places < 0, small).otherwise(large))).otherwise(text)
 
 
 def direction_word(prediction: Column, up: str = "Sube", down: str = "Baja") -> Column:

@@ -32,12 +32,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, max_iter: int = 100,
     """
     s = _scale(x)
     z = x / s
-    w = np.zeros(z.shape[1]) if start is None else start * s
 
     def loglik(v):
         m = z @ v
         return float(np.sum(y * m - np.logaddexp(0.0, m)))
 
+    w = np.zeros(z.shape[1])
+    if start is not None:
+        # rows that were separable have very large weights, from which no step leads on
+        w = max((start * s * t for t in (0.0, *2.0 ** np.arange(-20, 1))), key=loglik)
     ll = loglik(w)
     for _ in range(max_iter):
         m = z @ w

@@ -460,10 +460,15 @@ def _json_objects(path: str) -> str:
             f"lambda e: json_type(e) IN ('OBJECT', 'NULL'))), true))")
 
 
+def _json_texts(path: str) -> str:
+    return (f"coalesce(list_bool_and(list_transform(json_extract(value, '{path}'), "
+            f"lambda e: json_type(e) IN ('VARCHAR', 'NULL'))), true)")
+
+
 # A landed line is a valid post when it is one JSON object (no byte-order mark)
 # whose declared fields have compatible types: integers in range for the integer
-# fields, booleans for the flags, objects for the nested records and arrays of
-# objects for the entity lists. Text fields accept any value.
+# fields, booleans for the flags, strings for the texts, objects for the nested records
+# and arrays of objects for the entity lists.
 _VALID_LINES = """
 ready AS (SELECT * FROM post_lines WHERE NOT suffix(file_name, '.tmp')),
 checked AS (
@@ -478,7 +483,13 @@ checked AS (
     + [_json_kind(p, "'OBJECT'") for p in ("$.retweeted_status", "$.retweeted_status.user",
                                            "$.entities", "$.user")]
     + [_json_objects(p) for p in ("$.entities.urls", "$.entities.user_mentions",
-                                  "$.entities.hashtags")]) + """ AS ok
+                                  "$.entities.hashtags")]
+    + [_json_kind(p, "'VARCHAR'") for p in (
+        "$.created_at", "$.source", "$.lang", "$.text", "$.in_reply_to_screen_name",
+        "$.retweeted_status.text", "$.retweeted_status.user.screen_name", "$.retweeted_status.user.name",
+        "$.user.screen_name", "$.user.name", "$.user.time_zone")]
+    + [_json_texts(p) for p in ("$.entities.urls[*].expanded_url", "$.entities.user_mentions[*].screen_name",
+                                "$.entities.user_mentions[*].name", "$.entities.hashtags[*].text")]) + """ AS ok
   FROM ready
 ),
 valid_lines AS (

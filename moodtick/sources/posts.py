@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,17 +16,31 @@ from moodtick.schema import POST_FIELDS, POST_SCHEMA
 _CORRUPT = "_corrupt_record"
 _OUTER_SCHEMA = T.StructType([T.StructField("post", T.StructType(POST_SCHEMA.fields)),
                               T.StructField(_CORRUPT, T.StringType())])
-_TEXT_FIELDS = [f.name for f in POST_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
 
 
-def _nested_text(value: Column, parsed: Column) -> Column:
-    """True when a text field of a post holds an object or a list instead of text."""
-    found = F.lit(False)
-    for name in _TEXT_FIELDS:
-        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant"))
-        # only text that looks like JSON needs the second look
-        found = found | F.when(parsed[name].rlike(r"^[\[{]"), kind.rlike("^(OBJECT|ARRAY)")).otherwise(False)
-    return F.coalesce(found, F.lit(False))
+def _untyped(declared: T.DataType) -> T.DataType | None:
+    """The text fields of a declared type, open to any JSON value; None where it has none."""
+    if isinstance(declared, T.StringType):
+        return T.VariantType()
+    if isinstance(declared, T.ArrayType):
+        items = _untyped(declared.elementType)
+        return items and T.ArrayType(items)
+    if isinstance(declared, T.StructType):
+        fields = [(f.name, _untyped(f.dataType)) for f in declared.fields]
+        return T.StructType([T.StructField(name, kind) for name, kind in fields if kind])
+    return None
+
+
+_TEXTS = _untyped(POST_SCHEMA)
+
+
+def _not_text(value: Column, kind: T.DataType) -> Column:
+    """True when a text field within ``value`` holds a number, a boolean, an object or a list."""
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda item: _not_text(item, kind.elementType)), F.lit(False))
+    if isinstance(kind, T.StructType):
+        return reduce(or_, [_not_text(value[f.name], f.dataType) for f in kind.fields])
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
 
 
 def feed_of(file_name: Column) -> Column:
@@ -52,7 +69,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
                | ~F.coalesce(alone, F.lit(False))
                | parsed.isNull()
                | outer[_CORRUPT].isNotNull()
-               | _nested_text(value, parsed))
+               | _not_text(F.from_json(value, _TEXTS), _TEXTS))
     staged = lines.withColumn("_parsed", parsed).withColumn("corrupt", corrupt)
     post_cols = [F.when(~F.col("corrupt"), F.col("_parsed")[name]).alias(name)
                  for name in POST_FIELDS]

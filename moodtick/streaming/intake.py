@@ -58,9 +58,11 @@ def intake_batch(companies: DataFrame, out: str, roll_lines: int = ROLL_LINES):
         (parsed.where(F.col("corrupt")).select("file_name", "line_no", "landed_at", "value")
          .write.mode("overwrite").parquet(batch_path(f"{out}/quarantine", batch_id)))
         rows = route_parsed(parsed, companies).persist()
-        (archive_files(rows, roll_lines).repartition("company_id", "part")
-         .sortWithinPartitions("company_id", "part", "file_name", "line_no").select("company_id", "value")
-         .write.mode("overwrite").option("maxRecordsPerFile", roll_lines)
+        # one row for each archive file, which keeps its lines together and in order
+        line = F.struct("file_name", "line_no", "value")
+        lines = F.transform(F.array_sort(F.collect_list(line)), lambda x: x["value"])
+        (archive_files(rows, roll_lines).groupBy("company_id", "part").agg(F.array_join(lines, "\n").alias("value"))
+         .drop("part").write.mode("overwrite").option("maxRecordsPerFile", 1)
          .partitionBy("company_id").text(batch_path(f"{out}/archive", batch_id)))
         rows.write.mode("overwrite").parquet(batch_path(f"{out}/index", batch_id))
         rows.unpersist()

@@ -1,11 +1,14 @@
 """Direction models: solver optimality, planted signal, save and reload."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from moodtick.operators import direction, solvers
+from moodtick.operators.direction import backtest
 from moodtick.operators.history import FEATURES
 
 
@@ -82,3 +85,30 @@ def test_split_is_stable_and_near_sixty_percent(spark, data_dir):
     assert ra == rb
     share = sum(ra.values()) / len(ra)
     assert 0.55 <= share <= 0.65
+
+
+def test_backtest_learns_from_earlier_months_only(spark):
+    rng = np.random.default_rng(4)
+    days = [dt.date(2026, 1, 1) + dt.timedelta(k) for k in range(150)]
+    # made-up sessions: company UP follows its first feature, FLAT has one label
+    rows = [("UP", day, int(x[0] > 0), *x.tolist()) for day, x in zip(days, rng.normal(size=(150, 22)), strict=True)]
+    rows += [("FLAT", day, 1, *[1.0] * 22) for day in days[:40]]
+    schema = "company_id string, day date, label int, " + ", ".join(f"f{i} double" for i in range(22))
+    got = {(r.company_id, r.month.month, r.method): r for r in backtest(spark.createDataFrame(rows, schema)).collect()}
+    assert len(got) == 3 * 5 + 3 * 2
+    assert all(got["FLAT", m, "svm"].hits is None and got["FLAT", m, "svm"].always_up_rate == 1 for m in (1, 2))
+    assert [got["UP", m, "svm"].n_train for m in range(1, 6)] == [0, 31, 59, 90, 120]
+    assert got["UP", 1, "regression"].hits is None and got["UP", 5, "regression"].hit_rate > 0.8
+    changed = [(c, day, 1 - y if day.month == 5 else y, *x) for c, day, y, *x in rows]
+    again = backtest(spark.createDataFrame(changed, schema)).where("month < '2026-05-01'").collect()
+    assert {tuple(r) for r in again} == {tuple(r) for r in got.values() if r.month.month < 5}
+
+
+def test_fits_from_an_earlier_solution_end_at_the_same_one():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 4))
+    y = (x[:, 0] + rng.normal(size=200) > 0).astype(float)
+    earlier = solvers.fit_logistic(x[:150], y[:150])
+    assert np.allclose(solvers.fit_logistic(x, y, start=earlier), solvers.fit_logistic(x, y), atol=1e-6)
+    alpha = solvers.fit_svm_from(x[:150], y[:150], np.zeros(0), max_iter=2000)[1]
+    assert np.allclose(solvers.fit_svm_from(x, y, alpha, max_iter=2000)[0], solvers.fit_svm(x, y, max_iter=2000), atol=1e-4)

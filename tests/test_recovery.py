@@ -25,16 +25,20 @@ def test_next_trading_day_after_closed_weeks(spark):
 
 
 def test_number_text_has_no_exponent(spark):
-    texts = {0.0004: "0.0004", 12345678.9: "12345678.9", 1e7: "10000000.0", -0.9: "-0.9", 0.0: "0.0", 1e-5: "0.00001"}
+    texts = {0.0004: "0.0004", 12345678.9: "12345678.9", 1e7: "10000000.0", -0.9: "-0.9", 0.0: "0.0", 1e-5: "0.00001",
+             1e21: "1000000000000000000000.0", 1.5e-19: "0.00000000000000000015", -1.25e-7: "-0.000000125",
+             0.0001234567890123456: "0.0001234567890123456", -123456789.125: "-123456789.125"}
     rows = spark.createDataFrame([(x,) for x in texts], "x double").select("x", number_text(F.col("x")).alias("t"))
     assert {r.x: r.t for r in rows.collect()} == texts
 
 
 def test_only_one_whole_json_object_is_a_post(spark):
     # made-up lines: valid ones, and ones corrupted on purpose
-    good = ['{"id":1}', '\t{"id":1} ', '{"id":1,"extra":[1,{"a":2}]}', '{"id":1,"text":"[x] {y}"}', '{"id":1,"text":"{y"}']
+    good = ['{"id":1}', '\t{"id":1} ', '{"id":1,"extra":[1,{"a":2}]}', '{"id":1,"text":"[x] {y}"}', '{"id":1,"text":"{y"}',
+            '{"id":1,"text":null,"entities":{"urls":[{"expanded_url":null},null,{"expanded_url":"5"}]}}']
     bad = ['{"id":1} trailing', '{"id":1}{"id":2}', "{'id':1}", '{"id":1}} more', '{"id":1}] more', '{"id":1},{"id":2}',
-           '{"id":1', '[{"id":1}]', '{"id":1,"lang":{"a":1}}', '{"id":1,"user":"x"}', "", None, "null", "﻿{}"]
+           '{"id":1,"text":5}', '{"id":1,"user":{"name":{"a":1}}}', '{"id":1,"lang":true}',
+           '{"id":1,"entities":{"urls":[{"expanded_url":null},{"expanded_url":[1]}]}}', '{"id":1', '[{"id":1}]', '{"id":1,"lang":{"a":1}}', '{"id":1,"user":"x"}', "", None, "null", "﻿{}"]
     rows = spark.createDataFrame([(x,) for x in good + bad], "value string")
     got = parse_lines(rows).collect()
     assert [r.value for r in got if not r.corrupt] == good

@@ -71,3 +71,16 @@ def test_holdout_quality_laws(spark, data_dir):
     accuracy = sum(r.n_correct for r in rows) / actual
     assert accuracy > max(r.n_actual for r in rows) / actual
     assert all(r.n_correct <= min(r.n_actual, r.n_predicted) for r in rows)
+
+
+def test_sql_function_classifies_any_text_like_the_batch_job(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    model = SentimentModel(train_sentiment_model(spark, root, f"{scratch}/model"))
+    model.register("mood")
+    posts = load(spark, root, "posts").select("text")
+    # made-up texts that no table holds: odd ones, and mixtures of known words
+    other = spark.createDataFrame([(t,) for t in (None, "", "ab", "\U0001f600\U0001f600x", "never seen zqx " * 50)], "text string")
+    mixed = posts.select(F.concat("text", F.lit(" "), F.reverse("text")).alias("text"))
+    scored = model.classify(posts.union(other).union(mixed)).withColumn("own", F.expr("mood(text)"))
+    codes = {(r.sentiment, r.own) for r in scored.select("sentiment", "own").distinct().collect()}
+    assert len(codes) > 1 and all(a == b for a, b in codes)

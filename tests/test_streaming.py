@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from moodtick.operators.daily import daily_measures
 from moodtick.functions.measures import standin_sentiment
-from moodtick.streaming.daily import Seen, keep_on_time, run_daily_sentiment, stream_posts
+from moodtick.sources.landing import landed_lines
+from moodtick.streaming.daily import (Seen, combine_partials, daily_batch, keep_on_time, run_daily_sentiment,
+                                      settled_daily_sentiment, stream_posts)
 from moodtick.streaming.intake import routed_lines, run_intake
 from tests.helpers import sorted_rows
 
@@ -101,6 +103,52 @@ def test_keep_on_time_uses_earlier_batches(spark):
     assert keep_on_time(posts, Seen()).count() == len(_brute_force_kept(posts.collect()))
 
 
+def test_lateness_with_an_instant_split_over_two_batches(spark, scratch):
+    at = [dt.datetime(2026, 8, 20, 12, m, 0, us) for m, us in ((0, 0), (0, 5), (1, 0))]
+    texts = [(1, "Thu Aug 20", at[0]), (2, "Thu Aug 20", at[1]), (3, "Sun Aug 30", at[1]),  # first batch
+             (4, "Sat Aug 15", at[1]), (5, "Sat Aug 15", at[2]), (6, "Mon Aug 24", at[2])]
+    rows = [("feed=KAVRO/events.1.json", i, landed, _post(i, f"{day} 10:00:00 +0000 2026", "x")) for i, day, landed in texts]
+    handle = daily_batch(scratch, 7)
+    for number, part in enumerate((rows[:3], rows[3:], rows[3:])):
+        handle(spark.createDataFrame(part, LINES), min(number, 1))  # the second batch is run again
+    kept = {r.day.day: r.total for r in combine_partials(spark.read.parquet(f"{scratch}/partials")).collect()}
+    # post 4 landed with the newest one, not after it; post 5 landed after it and is too old
+    assert kept == {20: 2, 30: 1, 15: 1, 24: 1}
+
+
+def test_intake_of_raw_files_with_several_archive_files(spark, scratch):
+    os.makedirs(f"{scratch}/raw/feed=KAVRO")
+    lines = [_post(i, "Thu Aug 20 10:00:00 +0000 2026", "kavro") for i in range(23)] + ["", "{broken"]
+    for name, part in (("1.json", lines[:9]), ("2.json", lines[9:]), ("3.json.tmp", lines)):
+        with open(f"{scratch}/raw/feed=KAVRO/events.{name}", "w") as f:
+            f.write("\n".join(part) + "\n")
+    stream = landed_lines(spark.readStream, f"{scratch}/raw")
+    got = run_intake(spark, stream, _companies(spark), f"{scratch}/out", roll_lines=5).collect()
+    assert {(r.file_name, r.line_no, r.value) for r in got} == {
+        (f"feed=KAVRO/events.{1 + (i > 8)}.json", i % 9 + 1 if i < 18 else i - 8, lines[i]) for i in range(23)}
+    files = spark.read.text(f"{scratch}/out/archive").groupBy(F.input_file_name()).agg(F.collect_list("value").alias("v"))
+    assert sorted(r.v for r in files.collect()) == sorted(lines[:23][k:k + 5] for k in range(0, 23, 5))
+    assert spark.read.parquet(f"{scratch}/out/quarantine").count() == 2
+
+
+def test_settled_days_are_published_once(spark, scratch):
+    lines = _lines(spark)
+    files = _land(lines, f"{scratch}/all", 6)
+    os.makedirs(f"{scratch}/landing")
+    seen = set()
+    for part in (files[:3], files[3:]):
+        for f in part:
+            os.link(f, f"{scratch}/landing/{os.path.basename(f)}")
+        final = run_daily_sentiment(spark, f"{scratch}/landing", f"{scratch}/out", max_files=1, lateness_days=1)
+        rows = sorted_rows(settled_daily_sentiment(spark, f"{scratch}/out").collect())
+        assert len({r[:2] for r in rows}) == len(rows) and seen <= set(rows)
+        seen = set(rows)
+    newest = max(r.ts for r in stream_posts(lines).collect())
+    assert seen == {r for r in sorted_rows(final.collect())
+                    if dt.datetime.combine(r[1], dt.time()) + dt.timedelta(days=2) <= newest}
+    assert seen
+
+
 def test_intake_quarantines_corrupt_lines(spark, scratch):
     lines = _lines(spark)
     _land(lines, f"{scratch}/landing", 2)
@@ -111,7 +159,6 @@ def test_intake_quarantines_corrupt_lines(spark, scratch):
 
 
 def test_settled_rows_are_final_and_old_enough(spark, scratch):
-    from moodtick.streaming.daily import settled_daily_sentiment
     lines = _lines(spark)
     _land(lines, f"{scratch}/landing", 2)
     final = run_daily_sentiment(spark, f"{scratch}/landing", f"{scratch}/out")
