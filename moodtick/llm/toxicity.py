@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,8 @@ from moodtick.llm.shingles import shingle_sets
 from moodtick.llm.work import start
 from moodtick.tables import load
 
-# Most labelled documents of each class that the model is fitted on.
+# Most labelled documents of each class that the model is fitted on. Of their clean windows of
+# ``WINDOW`` tokens without any word that begins like a toxic one, at most CLEAN_WINDOWS take part.
 FIT_ROWS = 3_000
 WINDOW = 32
 CLEAN_WINDOWS = 12_000
@@ -40,11 +40,17 @@ def features(word: str) -> list[str]:
     return [f"w:{word}", *[f"{k}:{word[:k]}" for k in (3, 4, 5, 6) if len(word) > k]]
 
 
-def _codes(word: str) -> list[int]:
-    found = [zlib.crc32(x.encode("utf-8", "replace")) % ((1 << FEATURE_BITS) - 1) + 1 for x in features(word)]
+def _hashes(word: str) -> list[int]:
+    """Hashes of a token's features, each at least 1, and 0 for missing ones."""
+    found = [zlib.crc32(x.encode("utf-8", "replace")) or 1 for x in features(word)]
     return found + [0] * (5 - len(found))
 
 
+def _codes(hashes: np.ndarray) -> np.ndarray:
+    """The places of features in the list of weights; place 0 stays empty."""
+    return np.where(hashes, hashes % ((1 << FEATURE_BITS) - 1) + 1, 0).astype(np.int32)
+
+
 def tokens_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
@@ -90,65 +96,99 @@ class ToxicityModel:
     scale: float
     centre: float
 
-    def odds(self, word: str) -> float:
-        return float(np.exp(np.clip(self.spelling[_codes(word)].sum() + self.spelling[-1], -25, 25)))
+    def odds(self, codes: np.ndarray) -> np.ndarray:
+        """Odds that tokens with these features are toxic, their neighbours apart."""
+        return np.exp(np.clip(self.spelling[codes].sum(1) + self.spelling[-1], -25, 25))
+
+
+@dataclass
+class Sample:
+    """Tokenised documents, in which each distinct token is a number.
+
+    ``tokens`` holds all documents one after another, ``sizes`` their lengths, ``hashes`` the features
+    of each distinct token and ``begins`` its first three letters. No token is kept as text.
+    """
 
+    tokens: np.ndarray
+    sizes: np.ndarray
+    hashes: np.ndarray
+    begins: np.ndarray
 
-def _markers(texts: list[list[str]], labels: np.ndarray) -> set[str]:
-    """Features that many toxic documents have and hardly any clean one."""
-    seen = (Counter(), Counter())
-    for words, label in zip(texts, labels, strict=True):
-        seen[int(label)].update({f for w in set(words) for f in features(w)})
+    def documents(self) -> list[np.ndarray]:
+        return np.split(self.tokens, np.cumsum(self.sizes)[:-1]) if len(self.sizes) else []
+
+
+def tokenised(texts: Iterable[str | None]) -> Sample:
+    """Number the tokens of texts, one text at a time."""
+    numbers: dict[str, int] = {}
+    tokens = [np.array([numbers.setdefault(w, len(numbers)) for w in tokens_of(t)], np.int32) for t in texts]
+    hashes = np.array([_hashes(w) for w in numbers], np.uint32).reshape(-1, 5)
+    begins = np.fromiter((zlib.crc32(w.strip(_EDGE)[:3].encode("utf-8", "replace")) for w in numbers), np.uint32, len(numbers))
+    return Sample(np.concatenate([*tokens, np.zeros(0, np.int32)]), np.array([len(t) for t in tokens], np.int64), hashes, begins)
+
+
+def _markers(docs: list[np.ndarray], labels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """True for each distinct token with a feature that many toxic documents have and hardly any clean one."""
+    known, numbers = np.unique(hashes, return_inverse=True)
+    numbers = numbers.reshape(hashes.shape)
+    seen = np.zeros((2, len(known)), np.int64)
+    for doc, label in zip(docs, labels.tolist(), strict=True):
+        seen[label, np.unique(numbers[np.unique(doc)])] += 1
     toxic, clean = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))
-    least = max(3, toxic // 100)
-    return {f for f, n in seen[1].items() if n >= least and seen[0][f] / clean <= 0.03 * n / toxic}
+    mark = (seen[1] >= max(3, toxic // 100)) & (seen[0] / clean <= 0.03 * seen[1] / toxic) & (known > 0)
+    return mark[numbers].any(1)
+
+
+def _chosen(texts: pa.Array) -> np.ndarray:
+    """One text of each group of near copies, which share their smallest shingle hash: else the words
+    of a text that is often copied would look like marks of toxicity."""
+    first = {int(s[0]): k for k, s in enumerate(shingle_sets(texts, 3)) if len(s)}
+    return np.array(sorted(first.values()), np.int64)
 
 
-def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
+def fit(texts: list[str | None] | pa.Array | pa.ChunkedArray, labels: np.ndarray) -> ToxicityModel:
     """Fit the chain to documents labelled toxic (1) or clean (0).
 
     Without toxic documents, or without clean ones, every text scores below 0.5.
     """
-    # of near copies, which share their smallest shingle hash, one takes part: else the words of a
-    # text that is often copied would look like marks of toxicity
-    first = {int(s[0]): k for k, s in enumerate(shingle_sets(pa.array(texts, pa.string()), 3)) if len(s)}
-    chosen = sorted(first.values())
-    words, labels = [tokens_of(texts[k]) for k in chosen], np.asarray(labels, np.int64)[chosen]
-    markers = _markers(words, labels)
-    marks: dict[str, bool] = {}
-    for doc, label in zip(words, labels.tolist(), strict=True):
+    if isinstance(texts, list):
+        texts = pa.array(texts, pa.string())
+    chosen = _chosen(texts)
+    labels = np.asarray(labels, np.int64)[chosen]
+    sample = tokenised(texts[int(k)].as_py() for k in chosen)
+    del texts
+    docs, codes = sample.documents(), _codes(sample.hashes)
+    marks, toxic_words = _markers(docs, labels, sample.hashes), np.zeros(len(codes), bool)
+    for doc, label in zip(docs, labels.tolist(), strict=True):
         if label:
-            marks.update((w, not markers.isdisjoint(features(w))) for w in set(doc) if w not in marks)
+            toxic_words[doc] = marks[doc]
     # clean windows whose words begin like toxic ones teach the most, so all of those take part
-    alike = {w.strip(_EDGE)[:3] for w, toxic in marks.items() if toxic}
+    alike = np.isin(sample.begins, sample.begins[toxic_words])
     chains, states, clean = [], [], 0
-    for k, (doc, label) in enumerate(zip(words, labels.tolist(), strict=True)):
-        if k % 3 == 0 and len(words) > 1000:
+    for k, (doc, label) in enumerate(zip(docs, labels.tolist(), strict=True)):
+        if k % 3 == 0 and len(docs) > 1000:
             continue  # kept for placing the threshold
         for at in range(0, len(doc), WINDOW):
             window = doc[at:at + WINDOW]
-            state = [label == 1 and marks[w] for w in window]
-            close = any(state) or any(w.strip(_EDGE)[:3] in alike for w in window)
+            close = alike[window].any()
             clean += not close
             if close or clean <= CLEAN_WINDOWS:
                 chains.append(window)
-                states += state
-    codes: dict[str, list[int]] = {}
-    x = np.array([codes.setdefault(w, _codes(w)) for c in chains for w in c], np.int64).reshape(-1, 5)
-    y, sizes = np.array(states, float), np.array([len(c) for c in chains], np.int64)
-    spelling = np.zeros((1 << FEATURE_BITS) + 1)
+                states.append(marks[window] if label else np.zeros(len(window), bool))
+    x, sizes = np.concatenate([*chains, np.zeros(0, np.int32)]), np.array([len(c) for c in chains], np.int64)
+    y = np.concatenate([*states, np.zeros(0, bool)]).astype(float)
+    model = ToxicityModel(np.zeros((1 << FEATURE_BITS) + 1), np.ones((2, 2)), 1.0, 3.0)
+    spelling, change = model.spelling, np.zeros((2, 2))
     spelling[-1] = -4.0
-    change = np.zeros((2, 2))
     slope, slope_change = np.full(len(spelling), 1e-3), np.full((2, 2), 1e-3)
     inner = np.ones(len(y), bool)
     inner[np.cumsum(sizes)[:-1]] = False
     inner[:1] = False
     follows = np.flatnonzero(inner)
     for _ in range(STEPS if len(y) and y.any() else 0):
-        weight = np.exp(np.clip(spelling[x].sum(1) + spelling[-1], -25, 25))
-        p = marginals(weight, sizes, np.exp(change))
-        error = y - p
-        grad = np.bincount(x.ravel(), np.repeat(error, 5), len(spelling))
+        p = marginals(model.odds(codes)[x], sizes, np.exp(change))
+        error = np.bincount(x, y - p, len(codes))
+        grad = np.bincount(codes.ravel(), np.repeat(error, 5), len(spelling))
         grad[0], grad[-1] = 0, error.sum()
         grad -= 1e-2 * spelling
         slope += grad ** 2
@@ -159,11 +199,12 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
                          [(y[a] * (1 - y[b]) - p[a] * (1 - p[b])).sum(), (y[a] * y[b] - p[a] * p[b]).sum()]])
         slope_change += both ** 2
         change += 0.1 * both / np.sqrt(slope_change)
-    model = ToxicityModel(spelling, np.exp(change), 1.0, 3.0)
+    model.moves = np.exp(change)
     if y.any():
-        if len(words) > 1000:
-            words, labels = words[::3], labels[::3]
-        level = _levels(*_document_marginals(model, words, {}))
+        if len(docs) > 1000:
+            docs, labels = docs[::3], labels[::3]
+        sizes = np.array([len(d) for d in docs], np.int64)
+        level = _levels(marginals(model.odds(codes)[np.concatenate(docs)], sizes, model.moves), sizes)
         cuts = np.quantile(level, np.linspace(0, 1, 400))
         cuts = (cuts[1:] + cuts[:-1]) / 2
         wrong = [np.mean((level >= c) != (labels == 1)) for c in cuts]
@@ -180,8 +221,7 @@ def _document_marginals(model: ToxicityModel, words: list[list[str]],
         if len(known) > CACHED_WORDS:
             known.clear()
         new = list({w for w in flat if w not in known})
-        codes = np.array([_codes(w) for w in new], np.int64)
-        odds = np.exp(np.clip(model.spelling[codes].sum(1) + model.spelling[-1], -25, 25))
+        odds = model.odds(_codes(np.array([_hashes(w) for w in new], np.uint32)))
         known.update(zip(new, odds.tolist(), strict=True))
         found = list(map(known.__getitem__, flat))
     sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -233,7 +273,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
     """Fit the model on at most ``fit_rows`` toxic and ``fit_rows`` clean labelled documents."""
     chosen = F.broadcast(training_rows(labels, "toxic", fit_rows))
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label").toArrow()
-    return fit(rows["text"].to_pylist(), rows["label"].to_numpy())
+    return fit(rows["text"], rows["label"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
