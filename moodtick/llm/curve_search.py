@@ -24,8 +24,12 @@ FIT_ROWS = 20_000
 CURVES = 10
 DIMENSIONS = 4
 BITS = 8
-# Share of all vectors that a query meets on one curve, and most vectors in one part of a curve.
+# Cosines that agree in so many digits are a tie: those of parallel vectors differ by rounding alone.
+DIGITS = 12
+# Share of all vectors that a query meets on one curve (at least LEAST_ROWS vectors, so a table of
+# fewer is compared whole), and most vectors in one part of a curve.
 REACH = 0.15
+LEAST_ROWS = 1_000
 PART_ROWS = 20_000
 
 
@@ -61,6 +65,7 @@ def fit_index(sample: np.ndarray, total: int, curves: int = CURVES, reach: float
                        for _ in range(curves)])
     cuts = np.linspace(0, 1, (1 << BITS) + 1)[1:-1]
     edges = np.stack([np.quantile(sample @ plane, cuts, axis=0).T for plane in planes])
+    reach = min(1.0, max(reach, LEAST_ROWS / max(1, total)))
     parts = max(round(3 / reach), -(-total // PART_ROWS))
     index = CurveIndex(planes, edges, rng.uniform(0, 0.5, (curves, DIMENSIONS)), np.zeros((curves, 0)),
                        max(1, round((reach * parts - 1) / 2)))
@@ -107,7 +112,8 @@ def _nearest(k: int) -> Callable[[pa.Table], pa.Table]:
         if len(queries) and len(held):
             a, b = (_matrix(t["embedding"].combine_chunks()) for t in (queries, held))
             size_a, size_b = np.sqrt((a * a).sum(1)), np.sqrt((b * b).sum(1))
-            keys, ids = held["key"].to_numpy(), held["ids"].to_pylist()
+            ids = held["ids"].to_pylist()
+            first = np.array([x[0] for x in ids])
             unit, names = (b / size_b[:, None]).T, queries["key"].to_pylist()
             for at in range(0, len(a), 256):
                 near = (a[at:at + 256] / size_a[at:at + 256, None]) @ unit
@@ -115,7 +121,7 @@ def _nearest(k: int) -> Callable[[pa.Table], pa.Table]:
                 for i, (row, low) in enumerate(zip(near, least, strict=True), at):
                     top = np.flatnonzero(row >= low - 1e-12)
                     score = (a[i] * b[top]).sum(1) / (size_a[i] * size_b[top])
-                    for j in np.lexsort((keys[top], -score))[:k + 1]:
+                    for j in np.lexsort((first[top], -np.round(score, DIGITS)))[:k + 1]:
                         out += [(names[i], x, float(score[j])) for x in ids[top[j]]]
         columns = zip(*out, strict=True) if out else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
@@ -163,12 +169,12 @@ def nearest(vectors: DataFrame, asked: Column, folder: str, k: int = 5, curves:
     index = fit_index(sample / np.linalg.norm(sample, axis=1, keepdims=True), total, curves, reach)
     placed = groups.mapInArrow(_place(index), "slot long, query boolean, key long, ids array<long>, embedding array<double>")
     found = placed.groupBy("slot").applyInArrow(_nearest(k), "key long, vec_id long, score double").distinct()
-    best = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
+    best = F.row_number().over(Window.partitionBy("key").orderBy(F.desc(F.round("score", DIGITS)), "vec_id"))
     found = found.withColumn("place", best).where(F.col("place") <= k + 1)
     pairs = (queries.select(F.col("vec_id").alias("query_id"), F.xxhash64("embedding").alias("key"))
              .join(found, "key").where("vec_id <> query_id")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 _UNSEEN = (r"(?is)<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>"
            r"|</?(?:a|abbr|b|cite|code|em|font|i|mark|q|s|small|span|strong|sub|sup|u)\b[^>]*>")
-_BREAK = r"\s*(?:<[^>]*>\s*)+|\s*\n\s*"
+# The group gives nothing back: else a page with thousands of tags in a row would need as deep a stack.
+_BREAK = r"\s*(?:<[^>]*>\s*)++|\s*\n\s*"
 # The character references that mark-up itself needs; the ampersand comes last.
 _REFERENCES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
 

@@ -16,6 +16,11 @@ from moodtick.tables import load
 
 # Phrases that count wherever their words stand consecutively, and their labels.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
+# The Creative Commons licenses and how their names are written out.
+CREATIVE_COMMONS = {
+    "by": "attribution", "by-sa": "attribution sharealike", "by-nd": "attribution noderivatives",
+    "by-nc": "attribution noncommercial", "by-nc-sa": "attribution noncommercial sharealike",
+    "by-nc-nd": "attribution noncommercial noderivatives"}
 # Longer notices, found with small changes too. Openings of the public license texts.
 NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
@@ -24,9 +29,8 @@ NOTICES = [
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
             "provided that the following conditions are met"),
-    ("cc-by", "licensed under cc by"),
-    ("cc-by-nc", "licensed under cc by nc"),
-    ("cc-by", "licensed under a creative commons attribution"),
+    *[(f"cc-{kind}", f"licensed under cc {kind.replace('-', ' ')}") for kind in CREATIVE_COMMONS],
+    *[(f"cc-{kind}", f"licensed under a creative commons {name}") for kind, name in CREATIVE_COMMONS.items()],
 ]
 # Words that a span may add or miss between two of its diagonals.
 DRIFT = 2
@@ -79,7 +83,10 @@ def find_spans(docs: DataFrame, templates: list[tuple[str, str, bool]]) -> DataF
     merged = merged.where(F.col("votes") >= COVERAGE * F.col("pairs")).where("high - low < 1.5 * pairs + 2")
     score = F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("score")
     columns = ["row_key", "label", "base", F.col("low").alias("first_word"), (F.col("high") + 1).alias("last_word"), score]
-    return whole.select(*columns).union(merged.select(*columns))
+    spans = whole.select(*columns).union(merged.select(*columns))
+    # where several notices begin at one word, the longest counts: a name may go on after another one
+    longest = F.max("last_word").over(Window.partitionBy("row_key", "first_word", "base"))
+    return spans.withColumn("longest", longest).where("base OR last_word = longest").drop("longest")
 
 
 def scan_licenses(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.llm.work import start
+from moodtick.llm.work import start, written
 from moodtick.tables import load
 
 # Powers of a source's size: 1 keeps the mix as it is, 0 gives all sources the same weight.
@@ -64,8 +64,10 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 1) -> DataFrame:
     """Repeat each row of ``docs`` by its Poisson number and shuffle all copies.
 
     Returns the columns of ``docs``. A document's number depends on its doc_id, text and the seed,
-    so repeated rows get the same number each. Null and empty texts are mixed like others. An empty
-    table gives an empty mix.
+    so repeated rows get the same number each. Null, empty and very long texts are mixed like others. An
+    empty table gives an empty mix. Copies are dealt to tasks, and ordered there, by a hash: one shuffle
+    mixes them all. Spark broadcasts ``rates`` if their size is known to be small, as it is for a stored
+    table; then no source is gathered anywhere.
     """
     names = docs.columns
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
@@ -77,12 +79,11 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 1) -> DataFrame:
     copies = counted.withColumn("copies", F.aggregate(draws, F.lit(0), lambda a, b: a + b)).where("copies > 0")
     order = uniform(seed + 1, "at", "copy")
     return (copies.select("row", "at", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-            .select("row", order.alias("place")).repartitionByRange("place").sortWithinPartitions("place")
+            .select("row", order.alias("place")).repartition("place").sortWithinPartitions("place")
             .select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All landed documents, mixed so that small sources weigh more than their size."""
-    start(spark, "mixing")
     docs = load(spark, root, "documents")
-    return mix(docs, mean_rates(docs))
+    return mix(docs, written(mean_rates(docs), start(spark, "mixing"), "rates"))

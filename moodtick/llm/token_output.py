@@ -2,7 +2,7 @@
 
 The ids of all documents, in ascending doc_id order, are cut into shards. In each shard, frequent
 pairs of neighbouring symbols are replaced by new symbols, again and again. A shard stores its
-rules, the expansion length of every symbol, and where each document starts, so that a reader can
+rules, the number of ids that each rule stands for, and where each document starts, so that a reader can
 decode one document alone. Shards are rows of Parquet files, which any store can hold.
 """
 
@@ -24,12 +24,15 @@ from moodtick.tables import load
 
 END_ID = 0
 SHARD_IDS = 2_000_000
+# Rounds of replacing pairs, and rules of a round. They keep symbols within 16 bits for vocabularies up
+# to 50,536 ids; going on until no pair is frequent would leave 7% fewer symbols, but wider ones. A pair of
+# two equal symbols is never replaced.
 ROUNDS = 6
 RULES_PER_ROUND = 2_500
 LEAST_COUNT = 16
 CACHED_WORDS = 700_000
 SHARDS = ("part int, shard int, vocabulary int, doc_ids binary, doc_symbols binary, doc_tokens binary, "
-          "rules binary, symbols binary, n_tokens long")
+          "rules binary, lengths binary, symbols binary, n_tokens long")
 # A space between two other white-space characters: the only place where cutting before a space
 # could change how a byte-level tokenizer splits the text.
 _INNER_SPACE = re.compile(r"\s \s")
@@ -162,13 +165,23 @@ def compress(ids: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray,
     return symbols, rules, ends
 
 
-def expansions(rules: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every symbol of a shard: ids of all expansions, where each starts, and its length."""
-    parts = [np.array([i], np.uint32) for i in range(size)]
-    for a, b in rules.tolist():
-        parts.append(np.concatenate([parts[a], parts[b]]))
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    return np.concatenate(parts), np.cumsum(lengths) - lengths, lengths
+def rule_lengths(rules: np.ndarray, size: int) -> np.ndarray:
+    """Number of ids that each rule stands for."""
+    lengths = np.ones(size + len(rules), np.uint32)
+    for k, (a, b) in enumerate(rules.tolist(), size):
+        lengths[k] = lengths[a] + lengths[b]
+    return lengths[size:]
+
+
+def expand(symbols: np.ndarray, rules: np.ndarray, size: int) -> np.ndarray:
+    """The ids that symbols stand for; rules are undone level by level, for these symbols alone."""
+    symbols = symbols.astype(np.uint32)
+    while (new := symbols >= size).any():
+        at = np.arange(len(symbols)) + np.cumsum(new) - new
+        pairs = rules[symbols[new] - size]
+        symbols = np.repeat(symbols, 1 + new)
+        symbols[at[new]], symbols[at[new] + 1] = pairs[:, 0], pairs[:, 1]
+    return symbols
 
 
 def _pack(symbols: np.ndarray, top: int) -> bytes:
@@ -198,6 +211,7 @@ def _write_shards(name: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa
             (part, pa.int32()), (number, pa.int32()), (vocabulary, pa.int32()),
             (keys.tobytes() + known.tobytes(), pa.binary()), (ends.astype(np.int64).tobytes(), pa.binary()),
             (sizes.astype(np.int64).tobytes(), pa.binary()), (rules.tobytes(), pa.binary()),
+            (rule_lengths(rules, vocabulary).tobytes(), pa.binary()),
             (_pack(symbols, top), pa.binary()), (len(ids), pa.int64()))],
             [c.split()[0] for c in SHARDS.split(", ")])
 
@@ -239,8 +253,20 @@ def decode(shard: dict, first: int, last: int) -> np.ndarray:
     rules = np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2)
     ends = np.append(0, np.frombuffer(shard["doc_symbols"], np.int64))
     symbols = _unpack(shard["symbols"], shard["vocabulary"] + len(rules))[ends[first]:ends[last]]
-    ids, starts, lengths = expansions(rules, shard["vocabulary"])
-    return gather(ids, starts[symbols], lengths[symbols])
+    return expand(symbols, rules, shard["vocabulary"])
+
+
+def decode_ids(shard: dict, start: int, stop: int) -> np.ndarray:
+    """The ids at positions ``start`` to ``stop`` (without it) of one shard row.
+
+    The stored lengths tell which symbols hold them; only those are expanded.
+    """
+    rules, size = np.frombuffer(shard["rules"], np.uint32).reshape(-1, 2), shard["vocabulary"]
+    symbols = _unpack(shard["symbols"], size + len(rules))
+    lengths = np.append(np.ones(size, np.uint32), np.frombuffer(shard["lengths"], np.uint32))
+    begins = np.append(0, np.cumsum(lengths[symbols], dtype=np.int64))
+    first, last = np.searchsorted(begins, start, "right") - 1, np.searchsorted(begins, stop, "left")
+    return expand(symbols[first:last], rules, size)[start - begins[first]:stop - begins[first]]
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, name: str = "tokens") -> DataFrame:

@@ -53,6 +53,17 @@ def test_tables_without_neighbours(spark):
         assert nearest(docs, F.lit(True), run_folder(spark, "test")).count() == 0
 
 
+def test_small_tables_and_ties_equal_brute_force(spark):
+    rng = np.random.default_rng(6)
+    for n in (2, 4, 8, 20):
+        rows = [(i, rng.normal(size=6).tolist(), "") for i in range(n)]
+        found = nearest(spark.createDataFrame(rows, SCHEMA), F.lit(True), run_folder(spark, "test"))
+        assert collected(found) == brute_force(rows, lambda i: i >= 0, 5)
+    parallel = [(i, [0.5 * i, 1.0 * i], "") for i in range(1, 13)]
+    found = collected(nearest(spark.createDataFrame(parallel, SCHEMA), F.col("vec_id") == 7, run_folder(spark, "test")))
+    assert [i for i, _ in found[7]] == [1, 2, 3, 4, 5]
+
+
 def test_recall(spark, data_dir):
     vectors = load(spark, f"{data_dir}/sf0.1", "embeddings")
     found = collected(nearest(vectors, F.col("vec_id") % 20 == 0, run_folder(spark, "test")))

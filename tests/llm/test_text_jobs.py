@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from moodtick.llm import decontamination, license_scan, line_dedup, mixing, quality, toxicity, warc
+from moodtick.llm.html import html_text
 from moodtick.session import run_folder
 
 DOCS = "doc_id long, text string, source string"
@@ -101,13 +102,46 @@ def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, "a" if i < 20 else "b", ["menu", f"line {i}", "menu"]) for i in range(22)]
     rows += [(98, None, None), (99, "a", [])]
     lines = spark.createDataFrame(rows, "page_id long, site string, lines array<string>")
-    got = {r.page_id: r for r in line_dedup.drop_boilerplate(lines, 0.5, 4).collect()}
+    # made-up columns whose names clash with those that the job makes or uses
+    lines = lines.selectExpr("*", "'own' common", "'own' kept", "'own' text", "1 n_lines", "'own' `row`")
+    found = line_dedup.drop_boilerplate(lines, run_folder(spark, "test"), 0.5)
+    assert found.columns == ["page_id", "common", "kept", "row", "site", "text", "n_lines", "n_dropped"]
+    got = {r.page_id: r for r in found.collect()}
+    assert {(r.common, r.kept, r.row) for r in got.values()} == {("own", "own", "own")}
     assert len(got) == len(rows)
     assert (got[3].text, got[3].n_lines, got[3].n_dropped) == ("line 3", 3, 2)
-    assert got[21].text == "menu\nline 21\nmenu"
+    assert (got[21].text, got[21].n_dropped) == ("line 21", 2)  # both pages of this small site have the line
     assert (got[98].text, got[98].site, got[99].text) == ("", "", "")
 
 
+def test_boilerplate_equals_a_plain_count(spark):
+    rng = random.Random(3)
+    rows = [(i, f"s{rng.randint(0, 3) * rng.randint(0, 9)}", [f"l{int(rng.random() ** 3 * 40)}" for _ in range(6)]) for i in range(400)]
+    pages, held = {}, {}
+    for _, site, lines in rows:
+        pages[site] = pages.get(site, 0) + 1
+        for line in set(lines):
+            held[site, line] = held.get((site, line), 0) + 1
+    common = {(s, x) for (s, x), n in held.items() if n > max(1, 0.2 * pages[s]) and (n >= 4 or 2 * n > pages[s])}
+    table = spark.createDataFrame(rows, "page_id long, site string, lines array<string>")
+    got = {r.page_id: r.text for r in line_dedup.drop_boilerplate(table, run_folder(spark, "test"), 0.2).collect()}
+    assert got == {i: "\n".join(x for x in lines if (site, x) not in common) for i, site, lines in rows}
+    assert line_dedup.drop_boilerplate(table.limit(0), run_folder(spark, "test")).count() == 0
+
+
+def test_many_tags_in_a_row(spark):
+    page = spark.createDataFrame([(f"<p>one</p>{'<td> </td>' * 200_000}<p>two</p>",)], "html string")
+    assert page.select(html_text("html").alias("t")).first().t == "one\ntwo"
+
+
+def test_the_longest_creative_commons_name_counts(spark):
+    names = {"CC BY 4.0": "cc-by", "CC BY-NC 4.0": "cc-by-nc", "CC BY-SA": "cc-by-sa", "CC BY-NC-ND.": "cc-by-nc-nd",
+             "a Creative Commons Attribution-ShareAlike license": "cc-by-sa", "a Creative Commons Attribution license": "cc-by"}
+    rows = [(i, f"{PROSE}. Licensed under {name}", "") for i, name in enumerate(names)]
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == dict(enumerate(names.values()))
+
+
 def test_warc_files_round_trip(spark, scratch):
     html = "<html><title>A  b</title><script>no()</script><p>One <b>two</b></p><div>x &amp;lt; é</div></html>"
     pages = spark.createDataFrame([(1, "http://a.example/x", html), (2, None, None)], "page_id long, url string, html string")

@@ -51,6 +51,9 @@ def test_one_document_decodes_alone(spark):
         for k, key in enumerate(keys.tolist()):
             ids[key] = token_output.decode(row.asDict(), k, k + 1).tolist()
     assert ids == dict(enumerate(whole_text_ids(texts)))
+    (row,), flat = shards.collect(), sum(whole_text_ids(texts), [])
+    for start, stop in ((0, len(flat)), (3, 4), (77, 200), (len(flat) - 1, len(flat)), (5, 5)):
+        assert token_output.decode_ids(row.asDict(), start, stop).tolist() == flat[start:stop]
     assert sum(len(r["symbols"]) for r in shards.collect()) < sum(map(len, ids.values()))
 
 
