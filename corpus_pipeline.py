@@ -41,8 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents so that small sources weigh more than their size, and shuffle them."""
-    start(spark, "mix")
-    return mix(docs, mean_rates(docs))
+    return mix(docs, written(mean_rates(docs), start(spark, "mix"), "rates"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
