@@ -23,7 +23,8 @@ from moodtick.tables import load
 SIMILARITY = 75
 SHINGLE_WORDS = 5
 GROUP_KEYS = 10
-BLOCK_TOKENS = 6_000_000
+# Half the tokens of one block: a task holds a block in memory, at about 50 bytes a token.
+BLOCK_TOKENS = 2_000_000
 _SEEDS = mix(np.arange(101, 101 + GROUP_KEYS, dtype=np.uint64))
 
 
