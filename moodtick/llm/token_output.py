@@ -192,15 +192,6 @@ def _unpack(data: bytes, top: int) -> np.ndarray:
     return np.frombuffer(data, np.uint16 if top <= 1 << 16 else np.uint32)
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def _encoder(name: str) -> WordEncoder:
-    if name not in _ENCODERS:
-        _ENCODERS[name] = WordEncoder(SparkFiles.get(name))
-    return _ENCODERS[name]
-
-
 def _write_shards(name: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def shard(part: int, number: int, doc_ids: list, ids: np.ndarray, sizes: np.ndarray, vocabulary: int):
         symbols, rules, ends = compress(ids, np.cumsum(sizes) - 1, vocabulary)
@@ -216,7 +207,8 @@ def _write_shards(name: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa
             [c.split()[0] for c in SHARDS.split(", ")])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = _encoder(name), TaskContext.get().partitionId(), 0
+        # the encoder and the words it has learned go with the task: Spark uses its process again
+        encoder, part, number = WordEncoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         docs, ids, sizes, held = [], [], [], 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
