@@ -228,16 +228,20 @@ def _write_shards(name: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa
 
 def _read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
             sizes = np.frombuffer(row["doc_tokens"], np.int64)
             keys = np.frombuffer(row["doc_ids"][:8 * len(sizes)], np.int64)
             known = np.frombuffer(row["doc_ids"][8 * len(sizes):], bool)
-            ids = decode(row, 0, len(sizes)).astype("<u4")
-            ends = np.cumsum(sizes)
-            checks = [zlib.crc32(ids[e - n:e].data) for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
-            yield pa.record_batch([
-                pa.array(keys, mask=~known), pa.array(ends - sizes + row["base"]), pa.array(sizes),
-                pa.array(checks, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+            starts = np.cumsum(sizes) - sizes + row["base"]
+            for first in range(0, len(sizes), 200):  # a few documents at a time, not the whole shard
+                some = slice(first, first + 200)
+                ids = decode(row, first, min(first + 200, len(sizes))).astype("<u4", copy=False)
+                ends = np.cumsum(sizes[some])
+                checks = [zlib.crc32(ids[e - n:e].data) for e, n in zip(ends.tolist(), sizes[some].tolist(), strict=True)]
+                yield pa.record_batch([
+                    pa.array(keys[some], mask=~known[some]), pa.array(starts[some]), pa.array(sizes[some]),
+                    pa.array(checks, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
 def decode(shard: dict, first: int, last: int) -> np.ndarray:
