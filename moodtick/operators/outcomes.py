@@ -117,6 +117,28 @@ def hit_rates(confusion: DataFrame) -> DataFrame:
                          up.alias("always_up_rate"), (hit - up).alias("lift"))
 
 
+def simulate_trading(outcomes: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What following each method would have earned: the share is held on days predicted up.
+
+    Money starts at 1 and changes by the day's price over the previous close on days predicted up;
+    ``hold_growth`` holds the share throughout. ``lowest_ratio`` is the deepest fall of the money below
+    its highest value so far. Only judged days with positive prices count, and there are no fees.
+    """
+    close = F.col("price") - F.col("change")
+    gain = F.ln(F.col("price") / close)
+    held = F.col("prediction") == 1
+    days = Window.partitionBy("company_id", "method").orderBy("day")
+    judged = (outcomes.where("outcome is not null")
+              .join(quotes.select("company_id", "day", "price"), ["company_id", "day"])
+              .where((F.col("price") > 0) & (close > 0))
+              .withColumn("money", F.exp(F.sum(F.when(held, gain).otherwise(0.0)).over(days)))
+              .withColumn("hold", F.exp(F.sum(gain).over(days)))
+              .withColumn("peak", F.greatest(F.lit(1.0), F.max("money").over(days))))
+    return judged.groupBy("company_id", "method").agg(
+        F.count("*").alias("days"), F.count_if(held).alias("days_held"), F.max_by("money", "day").alias("growth"),
+        F.max_by("hold", "day").alias("hold_growth"), F.min(F.col("money") / F.col("peak")).alias("lowest_ratio"))
+
+
 # Published export headers: confusion file, then recent-report file.
 CONFUSION_HEADER = "metodo,acierto_sube,acierto_baja,fallo_sube,fallo_baja"
 RECENT_HEADER = "fecha,cambio,decisiontree,regression,svm"

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtick.operators import direction as d
+from moodtick.operators import words
 from moodtick.operators.metrics import holdout_metrics as metrics_of
 from moodtick.operators.split import is_train
 from moodtick.plans.features import serving_features, training_set
+from moodtick.plans.quotes import label_direction
 from moodtick.plans.sentiment import model_daily_sentiment
 from moodtick.schema import METHODS
 from moodtick.session import run_folder
+from moodtick.sources.posts import flatten_posts
 from moodtick.sources.store import read_keyed, read_partitioned, replace_partitions, upsert
+from moodtick.tables import load
 
 
 def feature_table(spark: SparkSession, root: str, base: str, daily: DataFrame | None = None,
@@ -185,3 +189,9 @@ def walk_forward_backtest(spark: SparkSession, root: str, base: str | None = Non
     base = base or run_folder(spark, "backtest")
     training_set(spark, root, model_daily_sentiment(spark, root, f"{base}/sentiment")).write.parquet(f"{base}/features")
     return d.backtest(spark.read.parquet(f"{base}/features"))
+
+
+def direction_from_words(spark: SparkSession, root: str, first_test: str = "2026-07-01") -> DataFrame:
+    """Sessions predicted from the words of the three days before, learned before ``first_test``."""
+    return words.direction_from_words(flatten_posts(load(spark, root, "posts")), label_direction(spark, root),
+                                      first_test, run_folder(spark, "words"))

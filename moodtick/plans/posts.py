@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from moodtick.functions.dates import post_instant, utc_day, utc_midnight
 from moodtick.functions.measures import reach_weight, standin_sentiment, url_count
+from moodtick.operators import influence, words
 from moodtick.operators.daily import daily_measures
 from moodtick.operators.routing import route_posts as route
 from moodtick.sources.posts import flatten_posts as flatten
 from moodtick.sources.posts import parse_post_lines as parse_lines
 from moodtick.operators.outcomes import newest_records
+from moodtick.session import run_folder
 from moodtick.tables import load
 
 
@@ -118,3 +120,13 @@ def screen_companies(spark: SparkSession, root: str) -> DataFrame:
     share = {c: F.try_divide(c, "posts").cast("double") for c in ("english", "top")}
     return found.select("company_id", "posts", "post_days", share["english"].alias("english_share"), "authors",
                         share["top"].alias("top_author_share"))
+
+
+def daily_talking_points(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words unusually frequent in each company's posts of a day, to explain a jump in volume."""
+    return words.talking_points(flatten(load(spark, root, "posts")), k)
+
+
+def author_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Which authors the conversation follows, from the reposts of the whole archive."""
+    return influence.author_influence(load(spark, root, "posts"), run_folder(spark, "influence"))

@@ -582,3 +582,41 @@ scored AS (
 # Company-days of the stream whose end lies the lateness allowance before the newest event time.
 SETTLED_DAILY_SENTIMENT_SQL = (STREAM_DAILY_SENTIMENT_SQL + """
 HAVING CAST(day AS TIMESTAMP) + INTERVAL 8 DAY <= (SELECT max(ts) FROM stream_posts)""")
+
+SIMULATE_TRADING_SQL = ("WITH " + _OUTCOMES + """,
+factors AS (
+  SELECT company_id, method, day, prediction, q.price / (q.price - q.change) AS factor
+  FROM outcomes JOIN current_quotes q USING (company_id, day)
+  WHERE outcome IS NOT NULL AND q.price > 0 AND q.price - q.change > 0
+),
+money AS (
+  SELECT *, product(CASE WHEN prediction = 1 THEN factor ELSE 1 END)
+              OVER (PARTITION BY company_id, method ORDER BY day) AS money
+  FROM factors
+),
+peaks AS (
+  SELECT *, greatest(1.0, max(money) OVER (PARTITION BY company_id, method ORDER BY day)) AS peak FROM money
+)
+SELECT company_id, method, count(*) AS days, count(*) FILTER (prediction = 1) AS days_held,
+       arg_max(money, day) AS growth, product(factor) AS hold_growth, min(money / peak) AS lowest_ratio
+FROM peaks GROUP BY company_id, method""")
+
+DAILY_TALKING_POINTS_SQL = ("WITH " + _FLAT.format(missing=0) + """,
+words AS (
+  SELECT company_id, day, word, count(DISTINCT id) AS posts
+  FROM (SELECT company_id, day, id, unnest(regexp_split_to_array(lower(text), '[^\\p{L}\\p{Nd}_]+')) AS word FROM flat)
+  WHERE word <> '' GROUP BY ALL
+),
+sizes AS (SELECT company_id, day, count(DISTINCT id) AS n FROM flat GROUP BY ALL),
+expectations AS (
+  SELECT w.*, CAST(n AS DOUBLE) * sum(posts) OVER (PARTITION BY company_id, word) / all_posts AS expected
+  FROM words w JOIN sizes USING (company_id, day)
+  JOIN (SELECT company_id, sum(n) AS all_posts FROM sizes GROUP BY company_id) USING (company_id)
+),
+scored AS (
+  SELECT *, 2 * (posts * ln(posts / expected) - posts + expected) AS score
+  FROM expectations WHERE posts >= 2 AND posts > expected
+)
+SELECT company_id, day, CAST(position AS INTEGER) AS position, word, posts, expected, score
+FROM (SELECT *, row_number() OVER (PARTITION BY company_id, day ORDER BY score DESC, word) AS position FROM scored)
+WHERE position <= 10""")

@@ -62,6 +62,11 @@ def hit_rates(spark: SparkSession, root: str) -> DataFrame:
     return o.hit_rates(confusion_matrix(spark, root))
 
 
+def simulate_trading(spark: SparkSession, root: str) -> DataFrame:
+    """What following each method's predictions would have earned, against holding the share."""
+    return o.simulate_trading(prediction_outcomes(spark, root), current_quotes(spark, root))
+
+
 def build_reports(spark: SparkSession, predictions: DataFrame, quotes: DataFrame,
                   base: str) -> DataFrame:
     """Upsert the confusion table (by company and method) and the recent-report table

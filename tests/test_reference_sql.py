@@ -48,6 +48,8 @@ CASES = {
     "backfill_sentiment": (sentiment.backfill_sentiment, r.BACKFILL_SENTIMENT_SQL),
     "late_posts_missed": (posts.late_posts_missed, r.LATE_POSTS_MISSED_SQL),
     "screen_companies": (posts.screen_companies, r.SCREEN_COMPANIES_SQL),
+    "simulate_trading": (reports.simulate_trading, r.SIMULATE_TRADING_SQL),
+    "daily_talking_points": (posts.daily_talking_points, r.DAILY_TALKING_POINTS_SQL),
     "load_landed_posts": (archive.load_landed_posts, r.LOAD_LANDED_POSTS_SQL),
     "sentiment_change_correlation": (features.sentiment_change_correlation,
                                      r.SENTIMENT_CHANGE_CORRELATION_SQL),
