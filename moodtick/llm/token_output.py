@@ -23,14 +23,14 @@ from moodtick.llm.work import start, written
 from moodtick.tables import load
 
 END_ID = 0
-SHARD_IDS = 2_000_000
+SHARD_IDS = 1_000_000
 # Rounds of replacing pairs, and rules of a round. They keep symbols within 16 bits for vocabularies up
 # to 50,536 ids; going on until no pair is frequent would leave 7% fewer symbols, but wider ones. A pair of
 # two equal symbols is never replaced.
 ROUNDS = 6
 RULES_PER_ROUND = 2_500
 LEAST_COUNT = 16
-CACHED_WORDS = 700_000
+CACHED_WORDS = 350_000
 SHARDS = ("part int, shard int, vocabulary int, doc_ids binary, doc_symbols binary, doc_tokens binary, "
           "rules binary, lengths binary, symbols binary, n_tokens long")
 # A space between two other white-space characters: the only place where cutting before a space
@@ -211,8 +211,8 @@ def _write_shards(name: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa
         encoder, part, number = WordEncoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         docs, ids, sizes, held = [], [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                piece = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 100):
+                piece = batch.slice(at, 100)
                 found, lengths = encoder.encode(piece.column(1).to_pylist())
                 docs += piece.column(0).to_pylist()
                 ids.append(found)
@@ -282,7 +282,7 @@ def read_token_files(shards: DataFrame) -> DataFrame:
     """Per document: doc_id, start (ids of all documents before it), n_tokens, ids_crc32.
 
     Everything comes from the decoded shards. The running total orders shards only, of which there
-    is one for about two million ids.
+    is one for about a million ids.
     """
     order = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("base"))
