@@ -146,6 +146,37 @@ def _chosen(texts: pa.Array) -> np.ndarray:
     return np.array(sorted(first.values()), np.int64)
 
 
+def train_chain(codes: np.ndarray, x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> ToxicityModel:
+    """Weights that make the tokens marked in ``y`` likely, by gradient ascent on the chain's likelihood.
+
+    ``x`` holds each token's row in ``codes``, its features; ``sizes`` the lengths of the chains.
+    """
+    model = ToxicityModel(np.zeros((1 << FEATURE_BITS) + 1), np.ones((2, 2)), 1.0, 3.0)
+    spelling, change = model.spelling, np.zeros((2, 2))
+    spelling[-1] = -4.0
+    slope, slope_change = np.full(len(spelling), 1e-3), np.full((2, 2), 1e-3)
+    inner = np.ones(len(y), bool)
+    inner[np.cumsum(sizes)[:-1]] = False
+    inner[:1] = False
+    follows = np.flatnonzero(inner)
+    for _ in range(STEPS if len(y) and y.any() else 0):
+        p = marginals(model.odds(codes)[x], sizes, np.exp(change))
+        error = np.bincount(x, y - p, len(codes))
+        grad = np.bincount(codes.ravel(), np.repeat(error, codes.shape[1]), len(spelling))
+        grad[0], grad[-1] = 0, error.sum()
+        grad -= 1e-2 * spelling
+        slope += grad ** 2
+        spelling += 0.5 * grad / np.sqrt(slope)
+        a, b = follows - 1, follows
+        both = np.array([[((1 - y[a]) * (1 - y[b]) - (1 - p[a]) * (1 - p[b])).sum(),
+                          ((1 - y[a]) * y[b] - (1 - p[a]) * p[b]).sum()],
+                         [(y[a] * (1 - y[b]) - p[a] * (1 - p[b])).sum(), (y[a] * y[b] - p[a] * p[b]).sum()]])
+        slope_change += both ** 2
+        change += 0.1 * both / np.sqrt(slope_change)
+    model.moves = np.exp(change)
+    return model
+
+
 def fit(texts: list[str | None] | pa.Array | pa.ChunkedArray, labels: np.ndarray) -> ToxicityModel:
     """Fit the chain to documents labelled toxic (1) or clean (0).
 
@@ -177,29 +208,7 @@ def fit(texts: list[str | None] | pa.Array | pa.ChunkedArray, labels: np.ndarray
                 states.append(marks[window] if label else np.zeros(len(window), bool))
     x, sizes = np.concatenate([*chains, np.zeros(0, np.int32)]), np.array([len(c) for c in chains], np.int64)
     y = np.concatenate([*states, np.zeros(0, bool)]).astype(float)
-    model = ToxicityModel(np.zeros((1 << FEATURE_BITS) + 1), np.ones((2, 2)), 1.0, 3.0)
-    spelling, change = model.spelling, np.zeros((2, 2))
-    spelling[-1] = -4.0
-    slope, slope_change = np.full(len(spelling), 1e-3), np.full((2, 2), 1e-3)
-    inner = np.ones(len(y), bool)
-    inner[np.cumsum(sizes)[:-1]] = False
-    inner[:1] = False
-    follows = np.flatnonzero(inner)
-    for _ in range(STEPS if len(y) and y.any() else 0):
-        p = marginals(model.odds(codes)[x], sizes, np.exp(change))
-        error = np.bincount(x, y - p, len(codes))
-        grad = np.bincount(codes.ravel(), np.repeat(error, 5), len(spelling))
-        grad[0], grad[-1] = 0, error.sum()
-        grad -= 1e-2 * spelling
-        slope += grad ** 2
-        spelling += 0.5 * grad / np.sqrt(slope)
-        a, b = follows - 1, follows
-        both = np.array([[((1 - y[a]) * (1 - y[b]) - (1 - p[a]) * (1 - p[b])).sum(),
-                          ((1 - y[a]) * y[b] - (1 - p[a]) * p[b]).sum()],
-                         [(y[a] * (1 - y[b]) - p[a] * (1 - p[b])).sum(), (y[a] * y[b] - p[a] * p[b]).sum()]])
-        slope_change += both ** 2
-        change += 0.1 * both / np.sqrt(slope_change)
-    model.moves = np.exp(change)
+    model = train_chain(codes, x, y, sizes)
     if y.any():
         if len(docs) > 1000:
             docs, labels = docs[::3], labels[::3]
