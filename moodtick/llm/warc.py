@@ -35,19 +35,36 @@ def page_responses(pages: DataFrame, captured: str = CAPTURED) -> DataFrame:
                         payload.alias("payload"))
 
 
+def source_headers(http_head: Column) -> Column:
+    """The header fields of an HTTP response head as metadata lines, ``source-http-<name>: <value>``.
+
+    The status line, and lines that hold no field, are left out; a folded line joins the one before.
+    """
+    lines = F.split(F.regexp_replace(F.coalesce(http_head, F.lit("")), r"\r?\n[ \t]+", " "), r"\r?\n")
+    fields = F.filter(lines, lambda x: x.rlike(r"^[^\s:]+:"))
+    return F.array_join(F.transform(fields, lambda x: F.concat(
+        F.lit("source-http-"), F.lower(F.substring_index(x, ":", 1)), F.lit(": "),
+        F.trim(F.regexp_replace(x, r"^[^:]*:", "")), F.lit("\r\n"))), "")
+
+
 def derive_records(responses: DataFrame) -> DataFrame:
     """Two records for each response: its metadata, and its visible text as a conversion.
 
-    ``responses`` has record_id, target_uri, date, content_type, payload_digest and payload; other
-    columns are passed on. Both records refer to the response by its identifier and keep its URI
-    and date. The metadata hold the source's type, length and digest, its title and the digest of
-    the text. A response without a payload gives an empty conversion. Repeated rows give repeated
-    records. Returns the other columns, record_type, record_id, refers_to, target_uri, date,
-    content_type, digest and content.
+    ``responses`` has record_id, target_uri, date, content_type, payload_digest and payload, and may
+    have http_head, the status line and header fields as captured. Both records refer to the response
+    by its identifier and keep its URI and date. The metadata hold the source's type, length and
+    digest, its title, the digest of the text, and the source's header fields. A response without a
+    payload gives an empty conversion. Repeated rows give repeated records; an empty table gives none.
+
+    Returns the other columns, record_type, record_id, refers_to, target_uri, date, content_type,
+    digest and content. Another column with the name of one of these is left out.
     """
-    own = ["record_id", "target_uri", "date", "content_type", "payload_digest", "payload"]
-    others = [F.col(f"`{c}`") for c in responses.columns if c not in own]
-    told = responses.withColumn("plain", html_text("payload"))
+    own = ["record_id", "target_uri", "date", "content_type", "payload_digest", "payload", "http_head"]
+    others = [c for c in responses.columns if c not in [*own, "record_type", "refers_to", "digest", "content"]]
+    # the other columns travel in one, so that no working column can take the place of theirs
+    told = responses.select(*[c for c in own if c in responses.columns],
+                            F.struct(F.lit(0), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    told = told.withColumn("plain", html_text("payload"))
     title = F.trim(F.regexp_replace(F.regexp_extract(F.coalesce("payload", F.lit("")),
                                                      r"(?is)<title[^>]*>([^<]*)", 1), r"\s+", " "))
     facts = F.concat(*[x for name, value in (
@@ -55,7 +72,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
         ("source-content-length", F.octet_length(F.coalesce("payload", F.lit(""))).cast("string")),
         ("source-payload-digest", F.col("payload_digest")), ("title", title),
         ("conversion-block-digest", digest(F.col("plain"))))
-        for x in (F.lit(f"{name}: "), F.coalesce(value, F.lit("")), F.lit("\r\n"))])
+        for x in (F.lit(f"{name}: "), F.coalesce(value, F.lit("")), F.lit("\r\n"))],
+        *([source_headers(F.col("http_head"))] if "http_head" in responses.columns else []))
 
     def record(kind: str, content_type: str, content: Column) -> Column:
         return F.struct(F.lit(kind).alias("record_type"), record_id(F.lit(kind), "record_id").alias("record_id"),
@@ -64,7 +82,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
                         content.alias("content"))
     both = F.array(record("metadata", "application/warc-fields", F.col("facts")),
                    record("conversion", "text/plain; charset=utf-8", F.col("plain")))
-    return told.withColumn("facts", facts).select(*others, F.explode(both).alias("r")).select(*others, "r.*")
+    return (told.withColumn("facts", facts).select("others", F.explode(both).alias("r"))
+            .select(*[F.col("others")[c].alias(c) for c in others], "r.*"))
 
 
 def serialized(records: DataFrame) -> DataFrame:
