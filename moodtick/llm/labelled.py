@@ -13,14 +13,18 @@ def held_out(key: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def training_rows(labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """At most ``limit`` labelled keys of each class outside the hold-out, in hash order.
+def labelled_rows(labels: DataFrame, label: str) -> DataFrame:
+    """All labelled keys outside the hold-out, each once, as (doc_id, label).
 
     Keys without a label, and keys labelled both ways, are left out.
     """
-    rows = (labels.where(f"doc_id is not null and {label} in (0, 1)").where(~held_out())
+    return (labels.where(f"doc_id is not null and {label} in (0, 1)").where(~held_out())
             .groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other"))
             .where("label = other").select("doc_id", "label"))
-    ordered = F.xxhash64("doc_id")
+
+
+def training_rows(labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """At most ``limit`` of the ``labelled_rows`` of each class, in hash order."""
+    rows, ordered = labelled_rows(labels, label), F.xxhash64("doc_id")
     return (rows.where("label = 1").orderBy(ordered).limit(limit)
             .union(rows.where("label = 0").orderBy(ordered).limit(limit)))

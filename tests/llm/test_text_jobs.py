@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -226,3 +227,17 @@ def test_quality_ranks_held_out_documents(spark):
     odd = spark.createDataFrame([(1, None, ""), (2, "", ""), (2, "", "")], DOCS)
     scores = [r.score for r in quality.score_quality(odd, model).collect()]
     assert len(scores) == 3 and len(set(scores)) == 1 and 0 <= scores[0] <= 1
+
+
+def test_quality_learns_from_every_labelled_document(spark, scratch):
+    """More documents than one block holds, and a rare class, give the steps of all of them."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(["word"] * n + ["?!"] * (i % 50 == 0)) for i, n in enumerate(rng.integers(1, 40, 30_000).tolist())]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, int(i % 50 > 0)) for i in range(len(texts))], "doc_id long, quality int")
+    learned = [i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 5]
+    whole = quality.fit(quality.measures(pa.array([texts[i] for i in learned])), np.array([i % 50 > 0 for i in learned]) * 1)
+    model = quality.fit_quality(docs, labels, scratch)
+    assert np.array_equal(model.steps, whole.steps)
+    good = model.score(quality.measures(pa.array(texts))) >= quality.CUT
+    assert np.array_equal(good, np.arange(len(texts)) % 50 > 0)
