@@ -12,15 +12,20 @@ seen in training (plus one for unseen ones). Each log is rounded to integer
 millionths, so sums are exact in any order; ties go to the category name that
 sorts first.
 
-Classification never leaves the JVM: texts are de-duplicated, exploded into
-grams, joined with the per-gram and per-context log-probability tables (broadcast
-after a size check, else shuffle-joined), and summed per text.
+Each text is scored in place, a batch at a time: its grams are looked up in sorted
+arrays of the log probabilities, which every executor gets once. A vocabulary too
+large for that stays a table: texts are then de-duplicated, exploded into grams,
+joined with the per-gram and per-context log probabilities, and summed per text.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +36,10 @@ from moodtick.functions.text import strip_space
 CATEGORIES = ("pos", "neg", "neu")
 GRAM = 3
 _SCALE = 1_000_000
+# Most grams and contexts that executors hold as arrays, at about 20 bytes each.
+LOOKUP_ROWS = 5_000_000
+# Bits of a code point; three of them fit a 64-bit key.
+_BITS = 21
 
 
 def clean_category(category: Column) -> Column:
@@ -72,6 +81,62 @@ def _millionths(x: Column) -> Column:
     return F.round(x * _SCALE).cast("bigint")
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts in a row, and where each text begins and ends; null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
+    heads = (data & 0xC0) != 0x80
+    first = np.flatnonzero(heads)
+    points = data[first].astype(np.int64)
+    size = np.diff(np.append(first, len(data)))
+    for length, mask in ((2, 0x1F), (3, 0x0F), (4, 0x07)):
+        at = np.flatnonzero(size == length)
+        value = points[at] & mask
+        for k in range(1, length):
+            value = value << 6 | (data[first[at] + k] & 0x3F)
+        points[at] = value
+    return points, np.append(0, np.cumsum(heads))[offsets - offsets[0]]
+
+
+@dataclass
+class GramLookup:
+    """Log probabilities of grams and contexts as arrays sorted by the code points of each.
+
+    The last row of ``values`` belongs to grams whose context was never seen.
+    """
+
+    n: int
+    grams: np.ndarray
+    contexts: np.ndarray
+    values: np.ndarray
+    prior: np.ndarray
+
+    def best(self, texts: pa.Array) -> np.ndarray:
+        """Position of each text's likeliest category; the first one on ties."""
+        points, ends = code_points(texts)
+        context = np.zeros(max(0, len(points) - self.n + 1), np.int64)
+        for k in range(self.n - 1):
+            context = context << _BITS | points[k:k + len(context)]
+        gram = context << _BITS | points[self.n - 1:]
+        at = self._found(self.grams, gram)
+        new = np.flatnonzero(at < 0)
+        other = self._found(self.contexts, context[new])
+        at[new] = np.where(other < 0, len(self.values) - 1, other + len(self.grams))
+        start = np.minimum(ends[:-1], len(gram))
+        stop = np.maximum(start, ends[1:] - self.n + 1)
+        sums = [np.append(0, np.cumsum(column[at], dtype=np.int64)) for column in self.values.T]
+        return np.argmax([s[stop] - s[start] + p for s, p in zip(sums, self.prior, strict=True)], axis=0)
+
+    @staticmethod
+    def _found(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        if not len(table):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+        return np.where(table[at] == keys, at, -1)
+
+
 class SentimentModel:
     """Log-probability tables derived once from a stored model table."""
 
@@ -107,18 +172,44 @@ class SentimentModel:
         self.gram_lp = gram_lp.cache()
         self.ctx_lp = ctx_lp.cache()
         self.unseen = round(-math.log(v) * _SCALE)
+        self._position: Callable[[Column], Column] | None = None
+
+    def _lookup(self) -> Callable[[Column], Column] | None:
+        """The function from a text to its category's position; None where the vocabulary is too large."""
+        if self._position is None and self.n * _BITS < 64 and (
+                self.gram_lp.count() + self.ctx_lp.count() <= LOOKUP_ROWS):
+            keys, values = [], []
+            for table, size, mark in ((self.gram_lp, self.n, "g"), (self.ctx_lp, self.n - 1, "u")):
+                rows = table.toArrow().combine_chunks()
+                points = code_points(pa.concat_arrays(rows.column(0).chunks or [pa.array([], pa.string())]))[0]
+                key = np.zeros(len(rows), np.int64)
+                for column in points.reshape(-1, size).T:
+                    key = key << _BITS | column
+                order = np.argsort(key)
+                keys.append(key[order])
+                values.append(np.stack([rows[f"{mark}_{c}"].to_numpy() for c in self.categories], 1)[order])
+            values = np.concatenate([*values, np.full((1, len(self.categories)), self.unseen)]).astype(np.int32)
+            shared = self.gram_lp.sparkSession.sparkContext.broadcast(GramLookup(
+                self.n, *keys, values, np.array([self.prior[c] for c in self.categories])))
+
+            def position(texts: pa.Array) -> pa.Array:
+                return pa.array(shared.value.best(texts), pa.int32())
+            self._position = F.arrow_udf(position, "int")
+        return self._position
 
     def text_categories(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """Best category per distinct text, keyed by ``text_key`` (NULL text is scored
         as the empty string).
 
-        Grams carry the compact key instead of the text, so the exploded rows and
+        Without a lookup, grams carry the compact key instead of the text, so the exploded rows and
         the shuffles stay small however long the texts are.
         """
         cats = self.categories
         distinct = texts.select(text_key(F.col(text_col)).alias("key"),
                                 F.coalesce(F.col(text_col), F.lit("")).alias("text")
                                 ).distinct()
+        if position := self._lookup():
+            return distinct.select("key", F.get(F.array(*map(F.lit, cats)), position("text")).alias("category"))
         occ = distinct.select("key", F.explode_outer(grams(F.col("text"), self.n)).alias("gram"))
         occ = occ.withColumn("ctx", F.substring("gram", 1, self.n - 1))
         joined = (occ.join(self.gram_lp, "gram", "left")
@@ -136,6 +227,9 @@ class SentimentModel:
 
         Equal texts get equal codes and no row's code depends on another row.
         """
+        if position := self._lookup():
+            codes = F.array(*[sentiment_code(F.lit(c)) for c in self.categories])
+            return df.withColumn(out_col, F.get(codes, position(F.col(text_col))))
         best = self.text_categories(df, text_col).select(
             F.col("key").alias("_key"), sentiment_code(F.col("category")).alias(out_col))
         keyed = df.withColumn("_key", text_key(F.col(text_col)))
