@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,8 @@ def _post(blocks: int):
     two of its classes go on, so that a token in a third of all texts stays small in its block.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(batches, task):
             heads = {}
             for s in shingle_sets(batch.column(0)):
                 if len(s) and (key := _signature(s)) not in heads:
@@ -91,34 +93,41 @@ def _post(blocks: int):
                 rows.append((k, classes[used].tobytes(), short[part].tobytes(),
                              code.astype(np.int32).tobytes(), counted[part].tobytes()))
             columns = zip(zip(*rows, strict=True), (pa.int32(), *[pa.binary()] * 4), strict=True)
-            yield pa.record_batch([pa.array(c, t) for c, t in columns],
-                                  ["block", "classes", "tokens", "owners", "counts"])
+            yield pa.record_batch([np.full(len(rows), number), *[pa.array(c, t) for c, t in columns]],
+                                  ["batch", "block", "classes", "tokens", "owners", "counts"])
     return run
 
 
 def _match(table: pa.Table) -> pa.Table:
-    """Add up, for each class, its hits within batches and those across batches of one block."""
-    tokens, keys, open_, found, counts = [], [], [], [], []
-    for row in table.to_pylist():
-        classes = np.frombuffer(row["classes"], np.int64)
-        if row["tokens"] is None:
-            found.append(classes)
-            counts.append(np.frombuffer(row["counts"], np.int32))
-            continue
-        tokens.append(np.frombuffer(row["tokens"], np.uint32))
-        keys.append(classes[np.frombuffer(row["owners"], np.int32)])
-        open_.append(np.frombuffer(row["counts"], bool))
-    if tokens:
-        token, key, counted = map(np.concatenate, (tokens, keys, open_))
+    """Answer each batch with the hits that its classes have in one block: one row for each row."""
+    rows = table.to_pylist()
+    answers = [(row["batch"], row["classes"], row["counts"]) for row in rows if row["tokens"] is None]
+    rows = [row for row in rows if row["tokens"] is not None]
+    if rows:
+        classes = [np.frombuffer(row["classes"], np.int64) for row in rows]
+        owners = [np.frombuffer(row["owners"], np.int32) for row in rows]
+        token = np.concatenate([np.frombuffer(row["tokens"], np.uint32) for row in rows])
+        key = np.concatenate([c[o] for c, o in zip(classes, owners, strict=True)])
         order = np.argsort(token, kind="stable")
-        token, key, counted = token[order], key[order], counted[order]
+        token, key = token[order], key[order]
         heads = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
         shared = np.minimum.reduceat(key, heads) != np.maximum.reduceat(key, heads)
-        hit = key[np.repeat(shared, np.diff(np.append(heads, len(token)))) & counted]
-        found.append(hit)
-        counts.append(np.ones(len(hit), np.int32))
-    classes, code = np.unique(np.concatenate(found), return_inverse=True)
-    hits = np.bincount(code, np.concatenate(counts), len(classes)).astype(np.int64)
+        hit = np.empty(len(token), bool)
+        hit[order] = np.repeat(shared, np.diff(np.append(heads, len(token))))
+        ends = np.cumsum([len(o) for o in owners])
+        for row, held, owner, part in zip(rows, classes, owners, np.split(hit, ends[:-1]), strict=True):
+            hits = np.bincount(owner[part & np.frombuffer(row["counts"], bool)], minlength=len(held)).astype(np.int32)
+            answers.append((row["batch"], held[hits > 0].tobytes(), hits[hits > 0].tobytes()))
+    columns = zip(zip(*answers, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)
+    return pa.table([pa.array(c, t) for c, t in columns], ["batch", "classes", "hits"])
+
+
+def _total(table: pa.Table) -> pa.Table:
+    """Add up the hits of each class of a batch over all blocks."""
+    found, counts = (np.frombuffer(b"".join(table[name].to_pylist()), kind)
+                     for name, kind in (("classes", np.int64), ("hits", np.int32)))
+    classes, code = np.unique(found, return_inverse=True)
+    hits = np.bincount(code, counts, len(classes)).astype(np.int64)
     return pa.table({"class_id": classes[hits > 0], "hits": hits[hits > 0]})
 
 
@@ -247,7 +256,8 @@ def jaccard_components(docs: DataFrame, folder: str) -> DataFrame:
 
     1. Texts with equal sets form a class, which takes part once.
     2. A class stays in only if enough of its smallest shingle hashes occur in other classes, which
-       any link implies. This runs on packed arrays, one block of the hash space at a time.
+       any link implies. This runs on packed arrays, one block of the hash space at a time, and each
+       batch of texts adds up the answers of all blocks.
     3. What is left is grouped around common minima of the hashes, with every link checked.
     4. The token-group matrix finds links across groups.
 
@@ -263,9 +273,10 @@ def jaccard_components(docs: DataFrame, folder: str) -> DataFrame:
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     blocks = 1 + total // (2 * BLOCK_TOKENS)
     hits = (docs.select("text").mapInArrow(
-                _post(blocks), "block int, classes binary, tokens binary, owners binary, counts binary")
-            .groupBy("block").applyInArrow(_match, "class_id long, hits long")
-            .groupBy("class_id").agg(F.sum("hits").alias("hits")))
+                _post(blocks), "batch long, block int, classes binary, tokens binary, owners binary, counts binary")
+            .groupBy("block").applyInArrow(_match, "batch long, classes binary, hits binary")
+            .groupBy("batch").applyInArrow(_total, "class_id long, hits long")
+            .groupBy("class_id").agg(F.max("hits").alias("hits")))
     wanted = (classes.join(hits, "class_id").where(F.col("hits") >= _needed("n"))
               .select(F.col("doc_id").alias("id"), "class_id"))
     sets = (docs.join(wanted, docs.doc_id.eqNullSafe(wanted.id)).select("text", "class_id")

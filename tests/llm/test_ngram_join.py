@@ -2,6 +2,7 @@
 
 import random
 
+from moodtick.llm import ngram_join
 from moodtick.llm.ngram_join import jaccard_components, keep_one_per_component
 from moodtick.session import run_folder
 
@@ -93,3 +94,16 @@ def test_empty_table_and_null_ids(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (None, None)]
     got = jaccard_components(spark.createDataFrame(rows, SCHEMA), run_folder(spark, "test")).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 2, 4), (4, 2, 4), (None, 0, None)]))
+
+
+def test_many_blocks_answer_in_one_row_for_each_part(spark, monkeypatch):
+    """More blocks of hashes change no result, and don't make rows for each text in each block."""
+    rows = made_up_texts(5)
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
+    posted = docs.select("text").mapInArrow(
+        ngram_join._post(40), "batch long, block int, classes binary, tokens binary, owners binary, counts binary")
+    answers = posted.groupBy("block").applyInArrow(ngram_join._match, "batch long, classes binary, hits binary")
+    assert answers.count() == posted.count() <= 3 * 41
+    monkeypatch.setattr(ngram_join, "BLOCK_TOKENS", 200)
+    got = jaccard_components(docs, run_folder(spark, "test"))
+    assert sorted(map(tuple, got.collect())) == expected(rows)
