@@ -14,7 +14,9 @@ sorts first.
 
 Classification never leaves the JVM: texts are de-duplicated, exploded into
 grams, joined with the per-gram and per-context log-probability tables (broadcast
-after a size check, else shuffle-joined), and summed per text.
+after a row count, else shuffle-joined), and summed per text. There are about as
+many grams as characters, so each of these steps is one that Spark compiles, and
+grams are looked up by a 64-bit hash instead of their text.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from moodtick.functions.text import strip_space
 CATEGORIES = ("pos", "neg", "neu")
 GRAM = 3
 _SCALE = 1_000_000
+# Most rows of a log-probability table that every executor gets whole, at some 60 bytes each.
+BROADCAST_ROWS = 1_000_000
 
 
 def clean_category(category: Column) -> Column:
@@ -39,21 +43,32 @@ def clean_category(category: Column) -> Column:
     return F.when(c.isin(*CATEGORIES), c)
 
 
-def grams(text: Column, n: int = GRAM) -> Column:
-    """Array of every run of ``n`` consecutive code points (empty for shorter texts)."""
-    t = F.coalesce(text, F.lit(""))
-    count = F.length(t) - (n - 1)
-    idx = F.when(count >= 1, F.sequence(F.lit(1), count)).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(idx, lambda i: F.substring(t, i, n))
+def _points(text: Column) -> Column:
+    """A text as UTF-32, four bytes for each code point (NULL as the empty string)."""
+    return F.encode(F.coalesce(text, F.lit("")), "UTF-32")
+
+
+def gram_rows(texts: DataFrame, n: int = GRAM, text_col: str = "text") -> DataFrame:
+    """One row for every run of ``n`` consecutive code points, as ``gram`` in place of the text.
+
+    Grams are UTF-32, so cutting one out takes as long at the end of a text as at its start. A text
+    shorter than ``n`` has one row whose gram is NULL.
+    """
+    last = F.length("_points") - (4 * n - 1)
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(4)))
+    others = [c for c in texts.columns if c != text_col]
+    return (texts.select(*others, _points(F.col(text_col)).alias("_points"))
+            .select(*others, "_points", F.explode_outer(starts).alias("_start"))
+            .select(*others, F.substring("_points", F.col("_start"), F.lit(4 * n)).alias("gram")))
 
 
 def fit_sentiment_model(labelled: DataFrame, n: int = GRAM) -> DataFrame:
     """Gram counts per category plus one prior row per category (gram NULL)."""
     rows = (labelled.select(clean_category(F.col("category")).alias("category"), "text")
             .where(F.col("category").isNotNull() & F.col("text").isNotNull()))
-    counts = (rows.select("category", F.explode(grams(F.col("text"), n)).alias("gram"))
-              .groupBy("category", "gram").agg(F.count(F.lit(1)).alias("count")))
+    counts = (gram_rows(rows, n).where(F.col("gram").isNotNull())
+              .groupBy("category", "gram").agg(F.count(F.lit(1)).alias("count"))
+              .withColumn("gram", F.decode("gram", "UTF-32")))
     priors = rows.groupBy("category").agg(
         F.lit(None).cast("string").alias("gram"), F.count(F.lit(1)).alias("count"))
     return counts.unionByName(priors)
@@ -85,8 +100,7 @@ class SentimentModel:
         self.prior = {r["category"]: round(math.log(r["count"] / total) * _SCALE)
                       for r in priors}
         grams_only = model.where(F.col("gram").isNotNull())
-        chars = grams_only.select(F.explode(grams(F.col("gram"), 1)).alias("ch")
-                                  ).distinct().count()
+        chars = gram_rows(grams_only.select("gram"), 1, "gram").distinct().count()
         self.vocab = chars + 1
         cats = self.categories
         per_gram = grams_only.groupBy("gram").pivot("category", cats).agg(F.sum("count"))
@@ -107,28 +121,45 @@ class SentimentModel:
         self.gram_lp = gram_lp.cache()
         self.ctx_lp = ctx_lp.cache()
         self.unseen = round(-math.log(v) * _SCALE)
+        self._gram_lookup = self._lookup(self.gram_lp, "gram")
+        self._ctx_lookup = self._lookup(self.ctx_lp, "ctx")
 
-    def text_categories(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
-        """Best category per distinct text, keyed by ``text_key`` (NULL text is scored
-        as the empty string).
+    @staticmethod
+    def _lookup(table: DataFrame, text_col: str) -> DataFrame:
+        """A log-probability table by the hash of its text, marked for broadcast if it is small enough.
+
+        Two texts sharing a hash are negligible (about 1e-7 for a million entries and as many texts).
+        """
+        values = [c for c in table.columns if c != text_col]
+        keyed = table.select(F.xxhash64(_points(F.col(text_col))).alias(f"{text_col}_hash"), *values)
+        return F.broadcast(keyed) if table.count() <= BROADCAST_ROWS else keyed
+
+    def _categories(self, texts: DataFrame, text_col: str) -> DataFrame:
+        """Best category per distinct text, with the parts of its ``text_key`` as columns.
 
         Grams carry the compact key instead of the text, so the exploded rows and
         the shuffles stay small however long the texts are.
         """
-        cats = self.categories
+        cats, key = self.categories, ["h1", "h2", "n"]
         distinct = texts.select(text_key(F.col(text_col)).alias("key"),
                                 F.coalesce(F.col(text_col), F.lit("")).alias("text")
                                 ).distinct()
-        occ = distinct.select("key", F.explode_outer(grams(F.col("text"), self.n)).alias("gram"))
-        occ = occ.withColumn("ctx", F.substring("gram", 1, self.n - 1))
-        joined = (occ.join(self.gram_lp, "gram", "left")
-                  .join(self.ctx_lp, "ctx", "left"))
-        lp = {c: F.when(F.col("gram").isNull(), F.lit(0)).otherwise(
+        occ = gram_rows(distinct.select("key.*", "text"), self.n).select(
+            *key, F.col("gram").isNull().alias("short"), F.xxhash64("gram").alias("gram_hash"),
+            F.xxhash64(F.substring("gram", 1, 4 * (self.n - 1))).alias("ctx_hash"))
+        joined = (occ.join(self._gram_lookup, "gram_hash", "left")
+                  .join(self._ctx_lookup, "ctx_hash", "left"))
+        lp = {c: F.when(F.col("short"), F.lit(0)).otherwise(
             F.coalesce(F.col(f"g_{c}"), F.col(f"u_{c}"), F.lit(self.unseen))) for c in cats}
-        sums = joined.groupBy("key").agg(*[F.sum(lp[c]).alias(f"s_{c}") for c in cats])
+        sums = joined.groupBy(*key).agg(*[F.sum(lp[c]).alias(f"s_{c}") for c in cats])
         scored = F.array(*[F.struct((-(F.col(f"s_{c}") + F.lit(self.prior[c]))).alias("neg"),
                                     F.lit(c).alias("category")) for c in cats])
-        return sums.select("key", F.array_min(scored)["category"].alias("category"))
+        return sums.select(*key, F.array_min(scored)["category"].alias("category"))
+
+    def text_categories(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
+        """Best category per distinct text, keyed by ``text_key`` (NULL text is scored
+        as the empty string)."""
+        return self._categories(texts, text_col).select(F.struct("h1", "h2", "n").alias("key"), "category")
 
     def classify(self, df: DataFrame, text_col: str = "text",
                  out_col: str = "sentiment") -> DataFrame:
@@ -136,10 +167,12 @@ class SentimentModel:
 
         Equal texts get equal codes and no row's code depends on another row.
         """
-        best = self.text_categories(df, text_col).select(
-            F.col("key").alias("_key"), sentiment_code(F.col("category")).alias(out_col))
-        keyed = df.withColumn("_key", text_key(F.col(text_col)))
-        return keyed.join(best, "_key", "left").drop("_key")
+        parts = {"h1": "_h1", "h2": "_h2", "n": "_n"}
+        best = self._categories(df, text_col).select(
+            *[F.col(k).alias(part) for k, part in parts.items()], sentiment_code(F.col("category")).alias(out_col))
+        key = text_key(F.col(text_col))
+        keyed = df.withColumns({part: key[k] for k, part in parts.items()})
+        return keyed.join(best, [*parts.values()], "left").drop(*parts.values())
 
     def register(self, function: str = "sentiment") -> None:
         """Make this model a SQL function from a text to its sentiment code, for this session.

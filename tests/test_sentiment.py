@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from moodtick.operators import sentiment
 from moodtick.operators.sentiment import SentimentModel, fit_sentiment_model
 from moodtick.plans.sentiment import train_sentiment_model
 from moodtick.tables import load
@@ -84,3 +85,27 @@ def test_sql_function_classifies_any_text_like_the_batch_job(spark, data_dir, sc
     scored = model.classify(posts.union(other).union(mixed)).withColumn("own", F.expr("mood(text)"))
     codes = {(r.sentiment, r.own) for r in scored.select("sentiment", "own").distinct().collect()}
     assert len(codes) > 1 and all(a == b for a, b in codes)
+
+
+def test_scoring_compiles_every_step_and_never_shuffles_grams_for_a_small_model(spark, scratch, monkeypatch):
+    fit_sentiment_model(_labelled(spark)).write.parquet(f"{scratch}/m")
+    # made-up texts: short ones, characters of one to four bytes, and bytes that are no text
+    texts = spark.createDataFrame([(t,) for t in (None, "", "ab", "abc", "great € win", "\U0001f600é crash",
+                                                  "love awful broken results")], "text string").union(
+        spark.sql("SELECT CAST(X'67726561FF74C3' AS STRING)"))
+
+    def scored():
+        model = SentimentModel(spark.read.parquet(f"{scratch}/m")).classify(texts)
+        return model._jdf.queryExecution().executedPlan().toString(), {(r.text, r.sentiment) for r in model.collect()}
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan, codes = scored()
+        assert "lambdafunction" not in plan  # Spark interprets these, once for each character
+        assert plan.count("BroadcastExchange") == 2
+        monkeypatch.setattr(sentiment, "BROADCAST_ROWS", 0)
+        plan, joined = scored()
+        assert "BroadcastExchange" not in plan and joined == codes and len(codes) == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
