@@ -5,7 +5,8 @@ import random
 import zlib
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from moodtick.llm import token_output
 from moodtick.session import run_folder
@@ -66,3 +67,41 @@ def test_empty_table_null_and_repeated_ids(spark):
     out = token_output.read_token_files(token_output.write_token_files(docs, PATH, folder, "more"))
     assert [(r.doc_id, r.start) for r in sorted(out.collect(), key=lambda r: r.start)] == [
         (None, 0), (3, 2), (3, 3), (3, 6)]
+
+
+def encoded(encoder, texts):
+    """Ids of each text, its end id included."""
+    out = []
+    for ids, sizes in encoder.encode(pa.array(texts, pa.string())):
+        out += [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    return out
+
+
+def test_pieces_give_the_ids_of_whole_texts():
+    # invented texts: contractions, rare white space, combining and new characters, and the tokenizer's own mark
+    rng = random.Random(7)
+    parts = ["a", "It", "'s", "'", "'ve", "l'été", "e\u0301", "\u00a0", "\u3000", "\u0085", " ", " ", "\n", "\r\n", "\t", "7", "½", "٣",
+             ".", "!?", "€", "漢", "\u1c80", "\u0378", "𝒳", "\x0b", "\x1f", "\x7f", "Ġ", "Ċ", "<|endoftext|>", "<|"]
+    texts = ["".join(rng.choices(parts[:-2] if k % 9 else parts, k=rng.randint(1, 12))) for k in range(20000)] + [None, ""]
+    encoder = token_output.PieceEncoder(PATH)
+    assert encoded(encoder, texts) == whole_text_ids(texts)
+    assert encoded(encoder, [None, ""]) == [[0], [0]] and encoded(encoder, []) == []
+
+
+def test_a_word_is_encoded_once_whatever_signs_surround_it(monkeypatch):
+    asked, ask = [], token_output._ask
+    monkeypatch.setattr(token_output, "_ask", lambda library, texts: asked.extend(texts) or ask(library, texts))
+    texts = [f"see word{a} word{b}\nword{c}(word)" for a in ".,;:!?" for b in "-/%&*+" for c in "=@#$~^"]
+    assert encoded(token_output.PieceEncoder(PATH), texts) == whole_text_ids(texts)
+    assert "".join(asked).count("word") == 2  # with a space before it, and without
+
+
+def test_other_patterns_are_cut_only_between_words(tmp_path):
+    library = Tokenizer.from_file(PATH)
+    library.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.Split(Regex(r"[^\r\n\p{L}\p{N}]?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+[\r\n]*|\s+(?!\S)|\s+"), "isolated"),
+        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    library.save(str(tmp_path / "other.json"))
+    texts = [t or "" for t in made_up_texts()]
+    expected = [library.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+    assert encoded(token_output.PieceEncoder(str(tmp_path / "other.json")), texts) == expected
