@@ -287,7 +287,7 @@ def jaccard_components(docs: DataFrame, folder: str) -> DataFrame:
     groups = connected_components(links, folder, "groups")
     outer = written(_outer_links(sets, groups, folder), folder, "outer-links")
     if not outer.isEmpty():
-        groups = connected_components(links.union(outer), folder, "components")
+        groups = connected_components(outer.union(groups.select("node", "root")), folder, "components")
     named = classes.join(groups, classes.class_id == groups.node, "left").withColumn(
         "root", F.coalesce("root", "class_id")).select("class_id", "root", "doc_id")
     lowest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

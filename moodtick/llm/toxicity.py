@@ -278,11 +278,29 @@ def _score(model: ToxicityModel) -> Callable[[Iterable[pa.RecordBatch]], Iterato
     return run
 
 
+def _fit_task(sample: pa.Table) -> pa.Table:
+    """The weights fitted to a whole sample (place, text, label), as one row."""
+    sample = sample.sort_by("place")
+    model = fit(sample["text"], sample["label"].to_numpy())
+    return pa.table({"spelling": [model.spelling], "moves": [model.moves.ravel()],
+                     "scale": [model.scale], "centre": [model.centre]})
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
-    """Fit the model on at most ``fit_rows`` toxic and ``fit_rows`` clean labelled documents."""
+    """Fit the model on at most ``fit_rows`` toxic and ``fit_rows`` clean labelled documents.
+
+    One task fits this bounded sample; only the weights come to the driver.
+    """
     chosen = F.broadcast(training_rows(labels, "toxic", fit_rows))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label").toArrow()
-    return fit(rows["text"], rows["label"].to_numpy())
+    # the fit depends on the order of its documents, which a shuffle would change from run to run
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select(
+        F.monotonically_increasing_id().alias("place"), "text", F.col("label").cast("long"))
+    fitted = sample.groupBy().applyInArrow(
+        _fit_task, "spelling array<double>, moves array<double>, scale double, centre double").toArrow()
+    if not fitted.num_rows:
+        return fit([], np.zeros(0, np.int64))
+    spelling, moves = (fitted[name].combine_chunks().flatten().to_numpy() for name in ("spelling", "moves"))
+    return ToxicityModel(spelling, moves.reshape(2, 2), fitted["scale"][0].as_py(), fitted["centre"][0].as_py())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -205,6 +205,24 @@ def test_toxic_rows_with_missing_and_shared_ids(spark, scratch):
     assert kept & set(odd) == {odd[1], odd[3]}
 
 
+def test_toxicity_is_fitted_outside_the_driver(spark, monkeypatch):
+    texts, toxic, _ = made_up_labelled()
+    learned = [i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 5]
+    whole = toxicity.fit([texts[i] for i in learned], toxic[learned])
+
+    def refused(*_):
+        raise AssertionError("the sample reached the driver")
+    monkeypatch.setattr(toxicity, "tokenised", refused)
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert np.array_equal(model.spelling, whole.spelling) and np.array_equal(model.moves, whole.moves)
+    assert (model.scale, model.centre) == (whole.scale, whole.centre)
+    monkeypatch.undo()
+    unlabelled = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.limit(0)))
+    assert unlabelled.where("score < 0.5").count() == len(texts)
+
+
 def test_marginals_equal_enumeration():
     weight, moves = np.array([0.3, 2.0, 0.7, 5.0]), np.array([[1.0, 0.4], [0.6, 1.7]])
     total, on = 0.0, np.zeros(4)
